@@ -12,7 +12,7 @@ MILLIS_PER_DAY = 86_400_000
 def strict_date(text: Column | str) -> Column:
     """Trimmed text read strictly as yyyy-MM-dd with a valid calendar date, else null."""
     col = F.trim(F.col(text) if isinstance(text, str) else text)
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def epoch_millis(date: Column | str) -> Column:

@@ -9,10 +9,9 @@ from pyspark.sql import types as T
 from placerank.functions.geo import valid_point
 from placerank.functions.numbers import parse_double, parse_long
 from placerank.schemas import RECORD_FIELDS
+from placerank.sources.jsonl import parse_object
 
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in RECORD_FIELDS]
-    + [T.StructField("_corrupt", T.StringType())])
+_RECORD_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
 
 
 def parse_record(value: Column) -> tuple[Column, Column]:
@@ -21,14 +20,9 @@ def parse_record(value: Column) -> tuple[Column, Column]:
     Returns (struct of the eleven fields as text, is_object flag).  Every
     field is read as text: strings as is, numbers by their JSON text, arrays
     and objects by their compact JSON text.  Text that is not one JSON object
-    (truncated, an array, a scalar, null) is not an object, and its fields
-    are all null.
+    (truncated, an array, a scalar, null) is not an object.
     """
-    parsed = F.from_json(value, _PARSE_SCHEMA, {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": "_corrupt"})
-    is_object = (value.isNotNull() & F.ltrim(value).startswith("{")
-                 & parsed.isNotNull() & parsed["_corrupt"].isNull())
-    return parsed, is_object
+    return parse_object(value, _RECORD_TEXT)
 
 
 def decode_to_text(messages: DataFrame, value: str = "msg_value",

@@ -83,7 +83,8 @@ def encode_ratings(latest: DataFrame, users: DataFrame | None = None, items: Dat
 
 def candidate_reviews(reviews: DataFrame, candidates: DataFrame) -> DataFrame:
     """Reviews of candidate businesses (exact id equality), repeats kept."""
-    return reviews.join(candidates.select("business_id").distinct(), "business_id", "left_semi")
+    return (reviews.join(candidates.select("business_id").distinct(), "business_id", "left_semi")
+            .select(*reviews.columns))
 
 
 def has_history(reviews: DataFrame, candidates: DataFrame) -> DataFrame:
