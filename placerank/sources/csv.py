@@ -3,8 +3,10 @@
 Fields may hold the delimiter, quotes, newlines, outer blanks and any
 Unicode.  Quotes inside a field are doubled (``escape='"'``), whitespace is
 never trimmed on either side, and files are read in multi-line mode so a
-quoted newline stays inside its field.  An empty unquoted field reads as
-null; an empty quoted field reads as empty text.
+quoted newline stays inside its field.  A null is written as an empty
+unquoted field and reads back as null; empty text is written as ``""`` and
+reads back as empty text.  (With every field quoted, a null is written as
+``""`` too and so reads back as empty text.)
 """
 
 from __future__ import annotations
@@ -19,9 +21,15 @@ _COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
 SURPLUS_COLUMN = "_surplus"
 
 
+# Spark compares every field with ``nullValue`` when reading; a value that
+# never occurs keeps a quoted empty field as empty text, while an unquoted
+# empty field still reads as null.
+_NO_NULL_TEXT = "\u0000"
+
+
 def _reader(spark: SparkSession, schema: T.StructType, header: bool):
     return spark.read.options(**_COMMON).option("header", str(header).lower()) \
-        .option("mode", "PERMISSIVE").schema(schema)
+        .option("nullValue", _NO_NULL_TEXT).option("mode", "PERMISSIVE").schema(schema)
 
 
 def read_csv_named(spark: SparkSession, path: str, names: list[str], header: bool = False) -> DataFrame:
