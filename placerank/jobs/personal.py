@@ -10,7 +10,7 @@ from placerank.jobs.businesses import LAS_VEGAS_SEARCH
 from placerank.jobs.reviews import candidate_latest, most_active_user
 from placerank.operators.als import factor_rows, predict_ratings as predict_op, recommend_for_all, train_als as train_op
 from placerank.operators.ranking import top_k_per_group
-from placerank.operators.ratings import assign_ids, candidate_pairs, latest_ratings
+from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, latest_ratings
 from placerank.operators.search import search_businesses
 from placerank.operators.typed import counting_reviews
 from placerank.plans.personal import recommend_requests, request_history
@@ -71,8 +71,7 @@ def recommend_for_user(spark: SparkSession, folder: str, user_id: str | None = N
 
 def _candidate_model(spark: SparkSession, folder: str, food: str, city: str, state: str):
     latest = candidate_latest(spark, folder, food, city, state)
-    users = assign_ids(latest, "user_id")
-    items = assign_ids(latest, "business_id")
+    users, items = assign_user_item_ids(latest)
     ratings = latest.join(users.withColumnRenamed("num", "user"), "user_id") \
         .join(items.withColumnRenamed("num", "item"), "business_id") \
         .select("user", "item", F.col("stars").alias("rating"))
@@ -102,8 +101,8 @@ def predict_ratings(spark: SparkSession, folder: str, food: str = LAS_VEGAS_SEAR
 def recommend_all_users(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five businesses for every user from one factorization of all latest ratings."""
     latest = latest_ratings(read_table(spark, folder, "reviews"))
-    users = assign_ids(latest, "user_id").withColumnRenamed("num", "user")
-    items = assign_ids(latest, "business_id").withColumnRenamed("num", "item")
+    users, items = assign_user_item_ids(latest)
+    users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
     ratings = latest.join(users, "user_id").join(items, "business_id") \
         .select("user", "item", F.col("stars").alias("rating"))
     model = train_op(ratings)
@@ -129,8 +128,8 @@ def als_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.struct("review_date", "business_id")).alias("last"))
     held = per_user.where("n >= 2").select("user_id", F.col("last.business_id").alias("business_id"))
     train = latest.join(held, ["user_id", "business_id"], "left_anti")
-    users = assign_ids(train, "user_id").withColumnRenamed("num", "user")
-    items = assign_ids(train, "business_id").withColumnRenamed("num", "item")
+    users, items = assign_user_item_ids(train)
+    users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
     ratings = train.join(users, "user_id").join(items, "business_id") \
         .select("user", "item", F.col("stars").alias("rating"))
     test = latest.join(held, ["user_id", "business_id"], "left_semi") \

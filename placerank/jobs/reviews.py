@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placerank.jobs.businesses import LAS_VEGAS_SEARCH
 from placerank.operators.quality import quarantine_reviews as quarantine_op
-from placerank.operators.ratings import (assign_ids as assign_ids_op, candidate_pairs as pairs_op,
+from placerank.operators.ratings import (assign_user_item_ids, candidate_pairs as pairs_op,
                                          candidate_reviews as candidate_reviews_op,
                                          encode_ratings as encode_op, has_history as has_history_op,
                                          latest_ratings as latest_op)
@@ -62,11 +62,9 @@ LATEST_RATINGS_SQL = LATEST_SQL
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Dense integer ids for distinct users and businesses that have a counting review."""
     counted = counting_reviews(read_table(spark, folder, "reviews"))
-    users = assign_ids_op(counted, "user_id").select(F.lit("user").alias("kind"),
-                                                     F.col("user_id").alias("id"), "num")
-    items = assign_ids_op(counted, "business_id").select(F.lit("business").alias("kind"),
-                                                         F.col("business_id").alias("id"), "num")
-    return users.unionByName(items)
+    users, items = assign_user_item_ids(counted)
+    return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "num").unionByName(
+        items.select(F.lit("business").alias("kind"), F.col("business_id").alias("id"), "num"))
 
 
 ASSIGN_IDS_SQL = f"""
@@ -149,8 +147,7 @@ def candidate_pairs(spark: SparkSession, folder: str, food: str = LAS_VEGAS_SEAR
                     city: str = LAS_VEGAS_SEARCH["city"], state: str = LAS_VEGAS_SEARCH["state"]) -> DataFrame:
     """The most active candidate reviewer paired with every rated candidate business."""
     latest = candidate_latest(spark, folder, food, city, state)
-    users = assign_ids_op(latest, "user_id")
-    items = assign_ids_op(latest, "business_id")
+    users, items = assign_user_item_ids(latest)
     target = most_active_user(latest).join(users, "user_id").first()
     if target is None:
         return items.select(F.lit(None).cast("int").alias("user"), F.col("num").alias("item")).limit(0)

@@ -17,12 +17,17 @@ def train_als(ratings: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_IT
     The seed and block counts are fixed because the factors depend on both.
     Unknown users or items are dropped at prediction time rather than scored NaN.
     """
-    if ratings.select(user).limit(1).count() == 0:
-        return None
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
-              nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks,
-              userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy="drop")
-    return als.fit(ratings.select(user, item, F.col(rating).cast("float").alias(rating)))
+    # The ratings are read several times by the fit; materialise them once.
+    data = ratings.select(user, item, F.col(rating).cast("float").alias(rating)).persist()
+    try:
+        if data.limit(1).count() == 0:
+            return None
+        als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
+                  nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks,
+                  userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy="drop")
+        return als.fit(data)
+    finally:
+        data.unpersist()
 
 
 def factor_rows(model: ALSModel) -> DataFrame:

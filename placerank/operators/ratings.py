@@ -33,34 +33,59 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     )
 
 
-def assign_ids(keys: DataFrame, key: str, id_col: str = "num", partitions: int | None = None) -> DataFrame:
-    """Dense integer ids 1, 2, ... for the distinct values of ``key`` in code-point order.
-
-    A global ``row_number`` would run in one task.  Instead the distinct keys
-    are range-partitioned and sorted within partitions, tagged with their
-    partition and position, and written as a reliable checkpoint so the
-    numbering cannot change on recomputation.  Only the per-partition counts
-    (one number per partition) reach the driver, which turns them into
+def number_keys(keys: DataFrame, kind: str = "kind", key: str = "key", id_col: str = "num",
+                partitions: int | None = None) -> DataFrame:
+    """Dense integer ids 1, 2, ... per ``kind`` for the distinct ``key`` values, in code-point order.
+
+    A global ``row_number`` would run in one task.  Instead the distinct
+    (kind, key) pairs are range-partitioned and sorted within partitions,
+    tagged with their partition and position, and written once as a reliable
+    checkpoint so the numbering cannot change on recomputation.  Only the
+    counts per (partition, kind) reach the driver, which turns them into
     offsets.
     """
     spark: SparkSession = keys.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.select(key).where(F.col(key).isNotNull()).distinct()
-              .repartitionByRange(n, key).sortWithinPartitions(key)
-              .select(key, F.spark_partition_id().alias("_p"),
+    ranged = (keys.select(kind, key).where(F.col(key).isNotNull()).distinct()
+              .repartitionByRange(n, kind, key).sortWithinPartitions(kind, key)
+              .select(kind, key, F.spark_partition_id().alias("_p"),
                       F.monotonically_increasing_id().alias("_m"))
               .checkpoint(eager=True))
-    counts = sorted((r["_p"], r["n"]) for r in ranged.groupBy("_p").agg(F.count("*").alias("n")).collect())
-    offsets, total = {}, 0
-    for p, c in counts:
-        offsets[p] = total
-        total += c
-    if not offsets:
-        return ranged.select(key, F.lit(None).cast("int").alias(id_col)).limit(0)
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    local = F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33)
-    return ranged.select(key, (offset_map[F.col("_p")] + local + F.lit(1)).cast("int").alias(id_col))
+    stats = ranged.groupBy("_p", kind).agg(F.count("*").alias("n"), F.min("_m").alias("_first")).collect()
+    # Partitions hold consecutive key ranges, so a kind's offset in a
+    # partition is the number of its keys in the partitions before it.
+    totals: dict = {}
+    offsets = []
+    for r in sorted(stats, key=lambda r: (r["_p"], r[kind])):
+        offsets.append((r["_p"], r[kind], totals.get(r[kind], 0), r["_first"]))
+        totals[r[kind]] = totals.get(r[kind], 0) + r["n"]
+    kind_type = ranged.schema[kind].dataType.simpleString()
+    table = spark.createDataFrame(offsets, f"_p int, {kind} {kind_type}, _off bigint, _first bigint")
+    local = F.col("_m") - F.col("_first")
+    return (ranged.join(F.broadcast(table), ["_p", kind])
+            .select(kind, key, (F.col("_off") + local + F.lit(1)).cast("int").alias(id_col)))
+
+
+def assign_ids(keys: DataFrame, key: str, id_col: str = "num", partitions: int | None = None) -> DataFrame:
+    """Dense integer ids 1, 2, ... for the distinct values of ``key`` in code-point order."""
+    numbered = number_keys(keys.select(F.lit("k").alias("_kind"), F.col(key).alias("_key")),
+                           "_kind", "_key", id_col, partitions)
+    return numbered.select(F.col("_key").alias(key), id_col)
+
+
+def assign_user_item_ids(df: DataFrame, user: str = "user_id", item: str = "business_id") -> tuple[DataFrame, DataFrame]:
+    """Dense ids for the distinct users and the distinct items of ``df``, numbered in one pass.
+
+    Returns (users: (user, num), items: (item, num)), each numbered 1, 2, ...
+    in code-point order.
+    """
+    keys = df.select(F.lit("user").alias("kind"), F.col(user).alias("key")).unionByName(
+        df.select(F.lit("item").alias("kind"), F.col(item).alias("key")))
+    numbered = number_keys(keys)
+    users = numbered.where(F.col("kind") == "user").select(F.col("key").alias(user), "num")
+    items = numbered.where(F.col("kind") == "item").select(F.col("key").alias(item), "num")
+    return users, items
 
 
 def encode_ratings(latest: DataFrame, users: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
@@ -69,10 +94,8 @@ def encode_ratings(latest: DataFrame, users: DataFrame | None = None, items: Dat
     ``users``/``items`` are id maps from :func:`assign_ids`; they are built
     from ``latest`` when not given.
     """
-    if users is None:
-        users = assign_ids(latest, "user_id")
-    if items is None:
-        items = assign_ids(latest, "business_id")
+    if users is None or items is None:
+        users, items = assign_user_item_ids(latest)
     return (latest
             .join(users.withColumnRenamed("num", "user"), "user_id")
             .join(items.withColumnRenamed("num", "item"), "business_id")

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from placerank.functions.text import category_text
 from placerank.operators.als import predict_ratings, train_als
 from placerank.operators.ranking import rescale_scores, top_k_per_group
-from placerank.operators.ratings import assign_ids, latest_ratings
+from placerank.operators.ratings import assign_user_item_ids, latest_ratings
 from placerank.operators.search import clean_term_col
-from placerank.operators.terms import expand_terms, term_matches
+from placerank.operators.terms import expand_terms, term_lengths, term_matches
 from placerank.operators.typed import counting_reviews
 from placerank.schemas import (ALS_BLOCKS, ALS_ITERATIONS, ALS_RANK, ALS_REG, ALS_SEED,
                                DEFAULT_TOP_K, RESTAURANT_KIND)
@@ -58,11 +58,12 @@ def candidate_members(triples: DataFrame, rest: DataFrame) -> DataFrame:
     values containing it, '' to all); the food term then filters through
     its own value matches.
     """
-    cities = expand_terms(rest, "city_l", triples, "city").select(
+    meta = term_lengths(triples, TRIPLE)
+    cities = expand_terms(rest, "city_l", triples, "city", *meta["city"]).select(
         F.col("term").alias("city"), F.col("value").alias("_cv"))
-    states = expand_terms(rest, "state_l", triples, "state").select(
+    states = expand_terms(rest, "state_l", triples, "state", *meta["state"]).select(
         F.col("term").alias("state"), F.col("value").alias("_sv"))
-    foods = term_matches(rest, "cats_l", triples, "food").select(
+    foods = term_matches(rest, "cats_l", triples, "food", meta["food"][0]).select(
         F.col("term").alias("food"), F.col("value").alias("_fv"), F.lit(True).alias("_food_ok"))
     places = triples.join(cities, "city").join(states, "state").alias("p")
     r = rest.alias("r")
@@ -118,8 +119,8 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     by ``s * 5 / (m + 1)`` with ``m = max(0, best kept prediction)``,
     strategy 'als'.  No model is fitted when no request is warm.
     """
-    req = cleaned_requests(requests)
-    triples = req.select(*TRIPLE).distinct()
+    req = cleaned_requests(requests).cache()
+    triples = req.select(*TRIPLE).distinct().cache()
     members = candidate_members(triples, restaurants(businesses)).cache()
     warm = warm_requests(req, members, reviews).withColumn("_warm", F.lit(True))
     req = req.join(warm, "request_id", "left")
@@ -142,8 +143,8 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     keyed = set_ratings.select("*",
                                F.concat_ws("\u0001", "set_key", "user_id").alias("_u"),
                                F.concat_ws("\u0001", "set_key", "business_id").alias("_i"))
-    users = assign_ids(keyed, "_u").withColumnRenamed("num", "user")
-    items = assign_ids(keyed, "_i").withColumnRenamed("num", "item")
+    users, items = assign_user_item_ids(keyed, "_u", "_i")
+    users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
     ratings = keyed.join(users, "_u").join(items, "_i").select("user", "item", F.col("stars").alias("rating"))
     model = train_als(ratings, rank, iterations, reg, seed, blocks)
     if model is None:
