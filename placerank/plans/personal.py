@@ -133,6 +133,8 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
                     F.lit("stars").alias("strategy")))
 
     warm_req = req.where(F.col("_warm").isNotNull())
+    if warm_req.limit(1).count() == 0:
+        return cold
     sets = set_fingerprints(members)
     warm_req = warm_req.join(sets, TRIPLE)
     set_members = (members.join(sets, TRIPLE)
