@@ -110,7 +110,7 @@ def request_history(requests: DataFrame, businesses: DataFrame, reviews: DataFra
 
 def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: DataFrame,
                        k: int = DEFAULT_TOP_K, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
-                       reg: float = ALS_REG, seed: int = ALS_SEED, blocks: int = ALS_BLOCKS) -> DataFrame:
+                       reg: float = ALS_REG, seed: int = ALS_SEED, blocks: int | None = ALS_BLOCKS) -> DataFrame:
     """Up to ``k`` restaurants per request: (request_id, rank, business_id, name, score, strategy).
 
     Cold requests: candidates with the best listed stars (ties by id),
@@ -142,9 +142,10 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
                    .select("set_key", "business_id", "name").dropDuplicates(["set_key", "business_id"]))
     latest = latest_ratings(reviews)
     set_ratings = latest.join(set_members.select("set_key", "business_id"), "business_id")
+    # Read by the numbering and again by the fit: computed once.
     keyed = set_ratings.select("*",
                                F.concat_ws("\u0001", "set_key", "user_id").alias("_u"),
-                               F.concat_ws("\u0001", "set_key", "business_id").alias("_i"))
+                               F.concat_ws("\u0001", "set_key", "business_id").alias("_i")).persist()
     users, items = assign_user_item_ids(keyed, "_u", "_i")
     users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
     ratings = keyed.join(users, "_u").join(items, "_i").select("user", "item", F.col("stars").alias("rating"))
