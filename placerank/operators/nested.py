@@ -122,6 +122,34 @@ def flat_cells(lines: DataFrame, paths: list[str], line: str = "line", key: str
     return maps.select(key, F.array(*[F.coalesce(_lookup(p), F.lit("")) for p in paths]).alias("cells"))
 
 
+def flatten(df: DataFrame, sep: str = PATH_SEPARATOR) -> DataFrame:
+    """Turn struct columns at any depth into top-level ``a.b.c`` columns in one projection.
+
+    Arrays and maps are leaves, so the row count never changes.  Field
+    names are kept verbatim; two different field chains giving the same
+    flat name raise ``ValueError``.
+    """
+    cols: list[Column] = []
+    seen: dict[str, tuple[str, ...]] = {}
+
+    def walk(dtype: T.DataType, chain: tuple[str, ...], col: Column) -> None:
+        if isinstance(dtype, T.StructType) and dtype.fields:
+            for f in dtype.fields:
+                walk(f.dataType, chain + (f.name,), col.getField(f.name))
+            return
+        if isinstance(dtype, T.StructType):
+            return
+        name = sep.join(chain)
+        if name in seen and seen[name] != chain:
+            raise ValueError(f"fields {seen[name]} and {chain} both flatten to {name!r}")
+        seen[name] = chain
+        cols.append(col.alias(name))
+
+    for f in df.schema.fields:
+        walk(f.dataType, (f.name,), F.col(f"`{f.name}`"))
+    return df.select(*cols)
+
+
 def stringify(df: DataFrame, columns: list[str], key: str = "business_id") -> DataFrame:
     """Render columns as text cells aligned to ``columns``; null or missing gives ''.
 

@@ -66,10 +66,16 @@ def first_distinct_after_cut(records: DataFrame, buffer: int, k: int, order: Seq
     return top_k(first, k, ["_pos"]).drop("_pos")
 
 
-def top_rated(candidates: DataFrame, k: int = 5) -> DataFrame:
-    """Cold-start answer: candidates with stars, by stars descending then business id."""
-    return top_k(candidates.where(F.col("stars").isNotNull()), k,
-                 [F.col("stars").desc(), "business_id"])
+def top_rated(candidates: DataFrame, k: int = 5, by_name: bool = False) -> DataFrame:
+    """Cold-start answer: candidates with stars, by stars descending then business id.
+
+    With ``by_name`` outlets sharing a name first collapse to one entry that
+    carries the stars of the outlet with the largest business id.
+    """
+    rated = candidates.where(F.col("stars").isNotNull())
+    if by_name:
+        rated = rating_by_name(rated)
+    return top_k(rated, k, [F.col("stars").desc(), "business_id"])
 
 
 def rating_by_name(businesses: DataFrame) -> DataFrame:

@@ -110,14 +110,16 @@ def request_history(requests: DataFrame, businesses: DataFrame, reviews: DataFra
 
 def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: DataFrame,
                        k: int = DEFAULT_TOP_K, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
-                       reg: float = ALS_REG, seed: int = ALS_SEED, blocks: int | None = ALS_BLOCKS) -> DataFrame:
+                       reg: float = ALS_REG, seed: int = ALS_SEED, blocks: int | None = ALS_BLOCKS,
+                       exclude_rated: bool = False) -> DataFrame:
     """Up to ``k`` restaurants per request: (request_id, rank, business_id, name, score, strategy).
 
     Cold requests: candidates with the best listed stars (ties by id),
     score = stars, strategy 'stars'.  Warm requests: the ``k`` best ALS
     predictions over every candidate anyone rated (ties by id), rescaled
     by ``s * 5 / (m + 1)`` with ``m = max(0, best kept prediction)``,
-    strategy 'als'.  No model is fitted when no request is warm.
+    strategy 'als'.  No model is fitted when no request is warm.  Businesses
+    the requester already rated stay eligible unless ``exclude_rated``.
     """
     req = cleaned_requests(requests).cache()
     triples = req.select(*TRIPLE).distinct().cache()
@@ -160,6 +162,8 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     target = warm_req.select("request_id", "set_key",
                              F.concat_ws("\u0001", "set_key", "user_id").alias("_u")).join(users, "_u")
     pairs = target.join(item_names, "set_key").select("request_id", "user", "item", "business_id", "name")
+    if exclude_rated:
+        pairs = pairs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
     scored = predict_ratings(model, pairs).withColumn("score", F.col("score").cast("double"))
     top = top_k_per_group(scored, ["request_id"], k, [F.col("score").desc(), "business_id"])
     warm_rows = rescale_scores(top, user="request_id").select(

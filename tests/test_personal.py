@@ -107,3 +107,10 @@ def test_factors_predict_by_dot_product_and_fit_a_planted_matrix(spark):
 
 def test_empty_ratings_fit_nothing(spark):
     assert train_als(spark.createDataFrame([], "user int, item int, rating double")) is None
+
+
+def test_excluding_rated_businesses(world):
+    biz, rev, req = world
+    rows = recommend_requests(req.where("request_id = 1"), biz, rev, exclude_rated=True).collect()
+    rated = {r["business_id"] for r in rev.where("user_id = 'u1'").collect()}
+    assert rows and not ({r["business_id"] for r in rows} & rated)

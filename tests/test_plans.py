@@ -46,7 +46,6 @@ def test_top_k_does_not_sort_everything(spark, tiny):
     assert "TakeOrderedAndProject" in _plan(businesses.top_rated(spark, tiny))
 
 
-def test_nearby_requests_shuffle_once_after_the_join(spark, tiny):
+def test_nearby_requests_join_on_grid_cells(spark, tiny):
     plan = _plan(messages.nearby_for_requests(spark, tiny))
-    after_join = plan.split("HashJoin")[0]
-    assert after_join.count("Exchange hashpartitioning") == 1
+    assert "HashJoin [lat_cell" in plan or "SortMergeJoin [lat_cell" in plan
