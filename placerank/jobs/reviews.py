@@ -13,6 +13,8 @@ from placerank.operators.ratings import (assign_user_item_ids, candidate_pairs a
                                          latest_ratings as latest_op)
 from placerank.operators.ranking import top_k
 from placerank.operators.search import search_businesses
+from placerank.functions.dates import strict_date
+from placerank.functions.numbers import valid_stars
 from placerank.operators.typed import counting_reviews, typed_reviews as typed_reviews_op
 from placerank.session import new_run_dir
 from placerank.sources.tables import read_table
@@ -185,3 +187,48 @@ UNION
 SELECT DISTINCT review_id, 'unknown_business' FROM reviews
 WHERE trim(business_id) NOT IN (SELECT business_id FROM businesses)
 """
+
+
+def business_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed business: its listing next to what the reviews table actually holds.
+
+    The listing's ``review_count`` is a claim; this counts distinct reviews
+    (exact copies once), the reviews with a usable rating, their mean stars
+    and the first and last strict review dates.  Copies are removed per
+    (business, review) before the per-business aggregation, and both
+    aggregations combine map-side, so a business holding a large share of
+    all reviews is reduced before any shuffle.
+    """
+    r = read_table(spark, folder, "reviews")
+    per_review = r.groupBy("business_id", "review_id").agg(
+        F.max("stars").alias("stars"), F.max(strict_date("date")).alias("review_date"))
+    per_business = per_review.groupBy("business_id").agg(
+        F.count("*").alias("reviews"),
+        F.count(F.when(valid_stars("stars"), 1)).alias("rated_reviews"),
+        F.avg(F.when(valid_stars("stars"), F.col("stars"))).alias("mean_stars"),
+        F.min("review_date").alias("first_review"), F.max("review_date").alias("last_review"))
+    b = read_table(spark, folder, "businesses").select(
+        "business_id", "name", F.col("stars").alias("listed_stars"),
+        F.col("review_count").alias("listed_review_count"))
+    return b.join(per_business, "business_id", "left").select(
+        "business_id", "name", "listed_stars", "listed_review_count",
+        F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
+        F.coalesce("rated_reviews", F.lit(0)).cast("bigint").alias("rated_reviews"),
+        "mean_stars", "first_review", "last_review")
+
+
+BUSINESS_REVIEW_SUMMARY_SQL = f"""
+WITH per_review AS (
+  SELECT business_id, review_id, max(stars) AS stars, max({_DATE_SQL}) AS review_date
+  FROM reviews GROUP BY business_id, review_id),
+per_business AS (
+  SELECT business_id, count(*) AS reviews,
+         count(CASE WHEN stars BETWEEN 1 AND 5 THEN 1 END) AS rated_reviews,
+         avg(CASE WHEN stars BETWEEN 1 AND 5 THEN stars END) AS mean_stars,
+         min(review_date) AS first_review, max(review_date) AS last_review
+  FROM per_review GROUP BY business_id)
+SELECT b.business_id, b.name, b.stars AS listed_stars, b.review_count AS listed_review_count,
+       coalesce(p.reviews, 0) AS reviews, coalesce(p.rated_reviews, 0) AS rated_reviews,
+       p.mean_stars, p.first_review, p.last_review
+FROM businesses b LEFT JOIN per_business p ON b.business_id = p.business_id
+"""

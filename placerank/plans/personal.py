@@ -91,7 +91,9 @@ def set_fingerprints(members: DataFrame) -> DataFrame:
 
 def warm_requests(req: DataFrame, members: DataFrame, reviews: DataFrame) -> DataFrame:
     """request_id of every request whose user rated (stars 1 to 5) one of its candidates."""
-    rated = counting_reviews(reviews).select("user_id", "business_id").distinct()
+    # Joined straight to the requesters: no aggregation over all reviews, and a
+    # small request log is broadcast so the reviews are not shuffled at all.
+    rated = counting_reviews(reviews).select("user_id", "business_id")
     hits = req.join(rated, "user_id").join(members.select(*TRIPLE, "business_id"), [*TRIPLE, "business_id"])
     return hits.select("request_id").distinct()
 
@@ -142,7 +144,9 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     set_members = (members.join(sets, TRIPLE)
                    .join(warm_req.select("set_key").distinct(), "set_key", "left_semi")
                    .select("set_key", "business_id", "name").dropDuplicates(["set_key", "business_id"]))
-    latest = latest_ratings(reviews)
+    # Only reviews of businesses in some warm candidate set are reduced to latest ratings.
+    set_businesses = set_members.select("business_id").distinct()
+    latest = latest_ratings(reviews.join(set_businesses, "business_id", "left_semi"))
     set_ratings = latest.join(set_members.select("set_key", "business_id"), "business_id")
     # Read by the numbering and again by the fit: computed once.
     keyed = set_ratings.select("*",
