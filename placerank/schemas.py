@@ -56,7 +56,7 @@ DUMP_SCHEMA = T.StructType([
 DEFAULT_ORIGIN = (36.1027496, -115.1686673)
 DEFAULT_RADIUS_KM = 5.0
 DEFAULT_TOP_K = 5
-# Number of best rows the original nearby choice cuts to before removing repeats.
+# Number of best rows the buffered nearby choice cuts to before removing repeats.
 DEFAULT_BUFFER = 150
 
 # The kind of business the personal recommender searches for.
