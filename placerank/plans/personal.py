@@ -8,11 +8,15 @@ stars.
 
 All requests are answered together:
 
-* candidate sets are computed once per distinct term triple, through
-  equi-joins of the terms against the distinct city, state and category
-  values (never a product of requests and businesses);
-* requests whose triples select the same businesses share one candidate
-  set, identified by an order-independent fingerprint of its members;
+* terms meet values through equi-joins against the distinct city, state
+  and category values (never a product of requests and businesses);
+* candidate counts and cold answers come from aggregates per (city, state,
+  food term), so a broad search never lists its whole candidate set;
+* whether a requester is warm is a row test of their own ratings against
+  their own terms;
+* only warm searches list their candidates, and requests whose searches
+  select the same businesses share one candidate set, identified by an
+  order-independent fingerprint of its members;
 * all warm candidate sets are factorized in **one** ALS fit over composite
   ids (set, user) and (set, business).  Ratings of different sets share no
   user or item id, so the normal equations fall apart into independent
@@ -22,10 +26,10 @@ All requests are answered together:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placerank.functions.text import category_text
+from placerank.functions.text import category_text, contains_term_col
 from placerank.operators.als import predict_ratings, train_als
 from placerank.operators.ranking import rescale_scores, top_k_per_group
 from placerank.operators.ratings import assign_user_item_ids, latest_ratings
@@ -51,29 +55,64 @@ def restaurants(businesses: DataFrame, kind: str = RESTAURANT_KIND) -> DataFrame
                     F.lower("city").alias("city_l"), F.lower("state").alias("state_l")))
 
 
-def candidate_members(triples: DataFrame, rest: DataFrame) -> DataFrame:
-    """Membership (food, city, state, business_id, name, stars) of every triple's candidate set.
+class SearchIndex:
+    """Restaurants indexed by the search terms of a set of term triples.
 
-    City and state terms drive the join (each expanded to the distinct
-    values containing it, '' to all); the food term then filters through
-    its own value matches.
+    Built once per batch of requests:
+
+    * ``places``: each triple with the distinct (city_l, state_l) value pairs
+      its city and state terms select (the empty term selects all);
+    * ``by_food``: each restaurant under '' and under every food term its
+      category text contains.
+
+    Counts and the best listed restaurants per (city_l, state_l, food term)
+    are aggregated from ``by_food`` (map-side), so answering a triple never
+    lists its whole candidate set; only :meth:`members` does, and it is
+    called for the triples that need it.
     """
-    meta = term_lengths(triples, TRIPLE)
-    cities = expand_terms(rest, "city_l", triples, "city", *meta["city"]).select(
-        F.col("term").alias("city"), F.col("value").alias("_cv"))
-    states = expand_terms(rest, "state_l", triples, "state", *meta["state"]).select(
-        F.col("term").alias("state"), F.col("value").alias("_sv"))
-    foods = term_matches(rest, "cats_l", triples, "food", meta["food"][0]).select(
-        F.col("term").alias("food"), F.col("value").alias("_fv"), F.lit(True).alias("_food_ok"))
-    places = triples.join(cities, "city").join(states, "state").alias("p")
-    r = rest.alias("r")
-    members = places.join(r, F.col("p._cv").eqNullSafe(F.col("r.city_l"))
-                          & F.col("p._sv").eqNullSafe(F.col("r.state_l"))) \
-        .select("p.food", "p.city", "p.state", "r.business_id", "r.name", "r.stars", "r.cats_l")
-    members = members.join(foods, (members.food == foods.food) & (members.cats_l == foods._fv), "left") \
-        .where((members.food == "") | foods._food_ok.isNotNull()) \
-        .select(members.food, members.city, members.state, "business_id", "name", "stars")
-    return members.select(*TRIPLE, "business_id", "name", "stars")
+
+    def __init__(self, triples: DataFrame, rest: DataFrame):
+        meta = term_lengths(triples, TRIPLE)
+        cities = expand_terms(rest, "city_l", triples, "city", *meta["city"]).select(
+            F.col("term").alias("city"), F.col("value").alias("city_l"))
+        states = expand_terms(rest, "state_l", triples, "state", *meta["state"]).select(
+            F.col("term").alias("state"), F.col("value").alias("state_l"))
+        foods = term_matches(rest, "cats_l", triples, "food", meta["food"][0]).select(
+            F.col("term").alias("food"), F.col("value").alias("cats_l"))
+        self.places = triples.join(cities, "city").join(states, "state").select(*TRIPLE, "city_l", "state_l")
+        self.by_food = (rest.join(foods, "cats_l").unionByName(rest.withColumn("food", F.lit("")))
+                        .select("food", "city_l", "state_l", "business_id", "name", "stars"))
+        self.keys = ["city_l", "state_l", "food"]
+
+    def _with_places(self, df: DataFrame, triples: DataFrame | None = None) -> DataFrame:
+        places = self.places if triples is None else self.places.join(triples, TRIPLE, "left_semi")
+        p, d = places.alias("p"), df.alias("d")
+        cond = (F.col("p.food") == F.col("d.food")) & F.col("p.city_l").eqNullSafe(F.col("d.city_l")) \
+            & F.col("p.state_l").eqNullSafe(F.col("d.state_l"))
+        return p.join(d, cond).select("p.food", "p.city", "p.state", *[f"d.{c}" for c in df.columns
+                                                                         if c not in self.keys])
+
+    def counts(self) -> DataFrame:
+        """(food, city, state, candidates) for every triple with at least one candidate."""
+        n = self.by_food.groupBy(*self.keys).agg(F.count("*").alias("_n"))
+        return self._with_places(n).groupBy(*TRIPLE).agg(F.sum("_n").alias("candidates"))
+
+    def top_rated(self, k: int) -> DataFrame:
+        """Per triple, its ``k`` candidates with the best listed stars (ties by id), ranked."""
+        order = [F.col("stars").desc(), "business_id"]
+        rated = self.by_food.where(F.col("stars").isNotNull())
+        best = top_k_per_group(rated, self.keys, k, order).drop("rank")
+        return top_k_per_group(self._with_places(best), TRIPLE, k, order)
+
+    def members(self, triples: DataFrame) -> DataFrame:
+        """Full candidate sets (food, city, state, business_id, name, stars) of ``triples``."""
+        return self._with_places(self.by_food, triples)
+
+
+def matches_request(food: str = "food", city: str = "city", state: str = "state") -> Column:
+    """Row test of a restaurant row (cats_l, city_l, state_l) against the row's own request terms."""
+    return (contains_term_col(F.col("cats_l"), F.col(food)) & contains_term_col(F.col("city_l"), F.col(city))
+            & contains_term_col(F.col("state_l"), F.col(state)))
 
 
 def set_fingerprints(members: DataFrame) -> DataFrame:
@@ -89,23 +128,26 @@ def set_fingerprints(members: DataFrame) -> DataFrame:
     return fp.select(*TRIPLE, F.concat_ws(":", "_n", "_h1", "_h2").alias("set_key"))
 
 
-def warm_requests(req: DataFrame, members: DataFrame, reviews: DataFrame) -> DataFrame:
-    """request_id of every request whose user rated (stars 1 to 5) one of its candidates."""
-    # Joined straight to the requesters: no aggregation over all reviews, and a
-    # small request log is broadcast so the reviews are not shuffled at all.
+def warm_requests(req: DataFrame, rest: DataFrame, reviews: DataFrame) -> DataFrame:
+    """request_id of every request whose user rated (stars 1 to 5) one of its candidates.
+
+    The requester's ratings are joined to the restaurants they rated and
+    tested against the request's own terms row by row, so no candidate set
+    is listed.  Reviews are joined straight to the requesters (no
+    aggregation over all reviews first); a small request log is broadcast.
+    """
     rated = counting_reviews(reviews).select("user_id", "business_id")
-    hits = req.join(rated, "user_id").join(members.select(*TRIPLE, "business_id"), [*TRIPLE, "business_id"])
+    hits = req.join(rated, "user_id").join(rest, "business_id").where(matches_request())
     return hits.select("request_id").distinct()
 
 
 def request_history(requests: DataFrame, businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per request: number of candidate restaurants and whether the requester rated any of them."""
     req = cleaned_requests(requests)
-    triples = req.select(*TRIPLE).distinct()
-    members = candidate_members(triples, restaurants(businesses))
-    counts = members.groupBy(*TRIPLE).agg(F.count("*").alias("candidates"))
-    warm = warm_requests(req, members, reviews).withColumn("has_history", F.lit(True))
-    return (req.join(counts, TRIPLE, "left").join(warm, "request_id", "left")
+    rest = restaurants(businesses)
+    index = SearchIndex(req.select(*TRIPLE).distinct(), rest)
+    warm = warm_requests(req, rest, reviews).withColumn("has_history", F.lit(True))
+    return (req.join(index.counts(), TRIPLE, "left").join(warm, "request_id", "left")
             .select("request_id", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
                     F.coalesce("has_history", F.lit(False)).alias("has_history")))
 
@@ -124,14 +166,13 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     the requester already rated stay eligible unless ``exclude_rated``.
     """
     req = cleaned_requests(requests).cache()
-    triples = req.select(*TRIPLE).distinct().cache()
-    members = candidate_members(triples, restaurants(businesses)).cache()
-    warm = warm_requests(req, members, reviews).withColumn("_warm", F.lit(True))
+    rest = restaurants(businesses)
+    index = SearchIndex(req.select(*TRIPLE).distinct(), rest)
+    warm = warm_requests(req, rest, reviews).withColumn("_warm", F.lit(True))
     req = req.join(warm, "request_id", "left")
 
     # Cold: per triple top k by listed stars, shared by all cold requests of that triple.
-    cold_top = top_k_per_group(members.where(F.col("stars").isNotNull()), TRIPLE, k,
-                               [F.col("stars").desc(), "business_id"])
+    cold_top = index.top_rated(k)
     cold = (req.where(F.col("_warm").isNull()).join(cold_top, TRIPLE)
             .select("request_id", "rank", "business_id", "name", F.col("stars").alias("score"),
                     F.lit("stars").alias("strategy")))
@@ -139,10 +180,11 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     warm_req = req.where(F.col("_warm").isNotNull())
     if warm_req.limit(1).count() == 0:
         return cold
+    # Only the warm triples' candidate sets are listed: the model trains on them.
+    members = index.members(warm_req.select(*TRIPLE).distinct()).cache()
     sets = set_fingerprints(members)
     warm_req = warm_req.join(sets, TRIPLE)
     set_members = (members.join(sets, TRIPLE)
-                   .join(warm_req.select("set_key").distinct(), "set_key", "left_semi")
                    .select("set_key", "business_id", "name").dropDuplicates(["set_key", "business_id"]))
     # Only reviews of businesses in some warm candidate set are reduced to latest ratings.
     set_businesses = set_members.select("business_id").distinct()

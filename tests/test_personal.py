@@ -65,8 +65,14 @@ def test_cold_and_warm_answers(world):
         assert [(r["business_id"], r["score"], r["strategy"]) for r in got] == \
             [(b["business_id"], b["stars"], "stars") for b in want]
     assert 4 not in by_req  # no candidates, no rows
+    rated = {r["business_id"] for r in rev.collect() if 1 <= r["stars"] <= 5}
+    requests = {q["request_id"]: q for q in req.collect()}
     for rid in (1, 3, 6):
+        q = requests[rid]
+        cands = {b["business_id"] for b in _brute_candidates(biz_rows, q["food"], q["city"], q["state"])}
         got = sorted(by_req[rid], key=lambda r: r["rank"])
+        assert {r["business_id"] for r in got} <= cands & rated
+        assert len(got) == min(5, len(cands & rated))
         assert [r["rank"] for r in got] == list(range(1, len(got) + 1)) and len(got) <= 5
         assert {r["strategy"] for r in got} == {"als"}
         scores = [r["score"] for r in got]
