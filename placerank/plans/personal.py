@@ -79,7 +79,16 @@ class SearchIndex:
             F.col("term").alias("state"), F.col("value").alias("state_l"))
         foods = term_matches(rest, "cats_l", triples, "food", meta["food"][0]).select(
             F.col("term").alias("food"), F.col("value").alias("cats_l"))
-        self.places = triples.join(cities, "city").join(states, "state").select(*TRIPLE, "city_l", "state_l")
+        # Only (city, state) pairs that some restaurant has: a search with empty
+        # city and state terms lists the existing pairs, not every city times every state.
+        pairs = rest.select("city_l", "state_l").distinct().alias("v")
+        by_city = triples.join(cities, "city").alias("c")
+        with_pair = by_city.join(pairs, F.col("c.city_l").eqNullSafe(F.col("v.city_l"))) \
+            .select("c.food", "c.city", "c.state", "v.city_l", "v.state_l").alias("w")
+        st = states.alias("s")
+        self.places = with_pair.join(st, (F.col("w.state") == F.col("s.state"))
+                                     & F.col("w.state_l").eqNullSafe(F.col("s.state_l"))) \
+            .select("w.food", "w.city", "w.state", "w.city_l", "w.state_l")
         self.by_food = (rest.join(foods, "cats_l").unionByName(rest.withColumn("food", F.lit("")))
                         .select("food", "city_l", "state_l", "business_id", "name", "stars"))
         self.keys = ["city_l", "state_l", "food"]
