@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placerank.jobs.businesses import LAS_VEGAS_SEARCH
-from placerank.jobs.reviews import candidate_latest, most_active_user
+from placerank.jobs.reviews import LATEST_SQL, candidate_latest, most_active_user
 from placerank.operators.als import factor_rows, predict_ratings as predict_op, recommend_for_all, train_als as train_op
 from placerank.operators.ranking import top_k_per_group
 from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, latest_ratings
@@ -140,3 +140,17 @@ def als_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
     scored = predict_op(model, test.select("user", "item", "stars"))
     return scored.agg(F.count("*").cast("bigint").alias("n"),
                       F.sqrt(F.avg(F.pow(F.col("score") - F.col("stars"), 2))).alias("rmse"))
+
+
+# The number of held-out pairs that als_holdout_error scores (its error itself depends on the fit).
+ALS_HOLDOUT_PAIRS_SQL = f"""
+WITH latest AS ({LATEST_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY review_date DESC, business_id DESC) AS pos,
+         count(*) OVER (PARTITION BY user_id) AS dated
+  FROM latest WHERE review_date IS NOT NULL),
+held AS (SELECT user_id, business_id FROM ranked WHERE pos = 1 AND dated >= 2),
+train AS (SELECT l.* FROM latest l ANTI JOIN held h USING (user_id, business_id))
+SELECT count(*) AS n FROM held
+WHERE user_id IN (SELECT user_id FROM train) AND business_id IN (SELECT business_id FROM train)
+"""

@@ -120,3 +120,28 @@ def test_excluding_rated_businesses(world):
     rows = recommend_requests(req.where("request_id = 1"), biz, rev, exclude_rated=True).collect()
     rated = {r["business_id"] for r in rev.where("user_id = 'u1'").collect()}
     assert rows and not ({r["business_id"] for r in rows} & rated)
+
+
+def test_holdout_scores_every_eligible_pair(spark, tiny, duck):
+    from placerank.jobs.personal import ALS_HOLDOUT_PAIRS_SQL, als_holdout_error
+    row = als_holdout_error(spark, tiny).first()
+    assert row["n"] == duck.execute(ALS_HOLDOUT_PAIRS_SQL).fetchall()[0][0]
+    assert row["rmse"] is not None and row["rmse"] >= 0
+
+
+def test_recommend_all_users_ranks_every_user(spark, tiny):
+    from placerank.jobs.personal import recommend_all_users
+    from placerank.jobs.reviews import latest_ratings
+    rows = recommend_all_users(spark, tiny).collect()
+    latest = latest_ratings(spark, tiny).collect()
+    users = {r["user_id"] for r in latest}
+    items = {r["business_id"] for r in latest}
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r["user_id"], []).append(r)
+    assert set(by_user) == users
+    for recs in by_user.values():
+        recs.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in recs] == list(range(1, min(5, len(items)) + 1))
+        keys = [(-r["score"], r["business_id"]) for r in recs]
+        assert keys == sorted(keys) and {r["business_id"] for r in recs} <= items
