@@ -24,8 +24,7 @@ def latest_ratings(reviews: DataFrame) -> DataFrame:
     key = (F.coalesce(F.unix_date("review_date").cast("bigint") + F.lit(_DAY_OFFSET), F.lit(0))
            * F.lit(10) + F.col("stars").cast("bigint"))
     packed = counted.groupBy("user_id", "business_id").agg(F.max(key).alias("_k"))
-    day = F.col("_k") / F.lit(10)
-    day = F.floor(day).cast("bigint")
+    day = F.expr("_k div 10")
     return packed.select(
         "user_id", "business_id",
         (F.col("_k") % F.lit(10)).cast("double").alias("stars"),
