@@ -76,7 +76,7 @@ def csv_to_json(spark: SparkSession, folder: str) -> DataFrame:
     paths = export_merged(spark, folder, out)
     rows = read_csv_named(spark, paths["records"], RECORD_FIELDS)
     # An empty source field is null in the JSON.
-    as_json = rows.select(*[F.nullif(F.col(f), F.lit("")).alias(f) for f in RECORD_FIELDS], "surplus")
+    as_json = rows.select(*[F.nullif(F.col(f), F.lit("")).alias(f) for f in RECORD_FIELDS], "surplus").persist()
     as_json.where("surplus").write.mode("overwrite").parquet(f"{out}/surplus")
     write_json_op(as_json.drop("surplus"), f"{out}/json")
     schema = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
