@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placerank.functions.text import category_text, contains_term_col
-from placerank.operators.als import predict_ratings, train_als
+from placerank.operators.als import train_als
+from placerank.operators.blocked import top_items
 from placerank.operators.ranking import rescale_scores, top_k_per_group
 from placerank.operators.ratings import assign_user_item_ids, latest_ratings
 from placerank.operators.search import clean_term_col
@@ -210,16 +211,29 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     if model is None:
         return cold
 
-    # Every warm request scores every rated candidate of its set.
+    # Every warm request scores every rated candidate of its set, as a blocked
+    # product of factor matrices: no (request, candidate) pair becomes a row.
     item_names = (items.select("item", F.split("_i", "\u0001").getItem(0).alias("set_key"),
                                F.split("_i", "\u0001").getItem(1).alias("business_id"))
                   .join(set_members, ["set_key", "business_id"]))
     target = warm_req.select("request_id", "set_key",
                              F.concat_ws("\u0001", "set_key", "user_id").alias("_u")).join(users, "_u")
-    pairs = target.join(item_names, "set_key").select("request_id", "user", "item", "business_id", "name")
+    user_vecs = target.join(model.userFactors.withColumnRenamed("id", "user"), "user")
+    item_vecs = item_names.join(model.itemFactors.withColumnRenamed("id", "item"), "item") \
+        .select("set_key", "item", "features")
     if exclude_rated:
-        pairs = pairs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    scored = predict_ratings(model, pairs).withColumn("score", F.col("score").cast("double"))
+        # Ask for k more than the requester rated, so k remain after their own are removed.
+        rated_n = ratings.groupBy("user").agg(F.count("*").alias("_rated"))
+        user_vecs = user_vecs.join(rated_n, "user", "left") \
+            .withColumn("_lim", F.lit(k) + F.coalesce("_rated", F.lit(0)))
+    best = top_items(user_vecs.select("set_key", "request_id", "features", *(["_lim"] if exclude_rated else [])),
+                     item_vecs, k, key="set_key", user="request_id", item="item",
+                     user_k="_lim" if exclude_rated else None)
+    if exclude_rated:
+        owner = target.select("request_id", "user")
+        best = best.join(owner, "request_id").join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    scored = best.join(item_names.select("item", "business_id", "name"), "item") \
+        .select("request_id", "business_id", "name", F.col("score").cast("double").alias("score"))
     top = top_k_per_group(scored, ["request_id"], k, [F.col("score").desc(), "business_id"])
     warm_rows = rescale_scores(top, user="request_id").select(
         "request_id", "rank", "business_id", "name", "score", F.lit("als").alias("strategy"))
