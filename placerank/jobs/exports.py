@@ -135,5 +135,5 @@ def read_ratings(spark: SparkSession, folder: str, target_user: int = 1) -> Data
 READ_RATINGS_SQL = _LINES_SQL + """
 SELECT 'ratings' AS source, "user", item, rating, millis FROM enc
 UNION ALL
-SELECT 'pairs', 1, item, 0.0, NULL FROM (SELECT DISTINCT item FROM enc)
+SELECT 'pairs', 1, item, CAST(0 AS DOUBLE), CAST(NULL AS BIGINT) FROM (SELECT DISTINCT item FROM enc)
 """
