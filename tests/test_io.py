@@ -79,3 +79,12 @@ def test_replacing_results_with_nothing_empties_the_store(spark):
     replace_results(docs.limit(0), store)
     back = read_documents(spark, store)
     assert back.count() == 0 and back.schema == RESULT_SCHEMA
+
+
+def test_appended_documents_accumulate_repeats(spark):
+    from placerank.sources.store import append_documents
+    store = Store(_dir(spark, "raw"))
+    docs = spark.createDataFrame([("b1", "x")], "businessId string, text string")
+    append_documents(docs, store)
+    append_documents(docs, store)
+    assert read_documents(spark, store).count() == 2
