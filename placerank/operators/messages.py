@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placerank.functions.geo import valid_point
+from placerank.functions.geo import box_half_widths, valid_point
 from placerank.functions.numbers import parse_double, parse_long
 from placerank.schemas import RECORD_FIELDS
 from placerank.sources.jsonl import parse_object
@@ -35,6 +37,34 @@ def decode_to_text(messages: DataFrame, value: str = "msg_value",
             .select(*keep, *fields, F.when(~is_object, v).alias("corrupt_record")))
 
 
+# Store folders of the raw store: whole degrees of latitude and longitude.
+GEO_CELL_COLUMNS = ("geo_lat", "geo_lon")
+
+
+def with_geo_cell(raw: DataFrame) -> DataFrame:
+    """Add the one-degree grid cell (geo_lat, geo_lon) of a raw row's parsed coordinates.
+
+    Both are null when the coordinates are unusable.
+    """
+    lat, lon = parse_double("latitude"), parse_double("longitude")
+    ok = F.coalesce(valid_point(lat, lon), F.lit(False))
+    return raw.withColumn("geo_lat", F.when(ok, F.floor(lat).cast("int"))) \
+        .withColumn("geo_lon", F.when(ok, F.floor(lon).cast("int")))
+
+
+def geo_cell_filter(origin: tuple[float, float], km: float) -> Column | None:
+    """Range test on (geo_lat, geo_lon) keeping every cell a circle of ``km`` can touch.
+
+    On a store laid out by those columns this prunes whole folders.  None
+    when the circle reaches a pole or crosses ±180 (no pruning then).
+    """
+    dlat, dlon = box_half_widths(origin[0], km)
+    if dlon is None or origin[1] - dlon < -180.0 or origin[1] + dlon > 180.0:
+        return None
+    return (F.col("geo_lat").between(math.floor(origin[0] - dlat), math.floor(origin[0] + dlat))
+            & F.col("geo_lon").between(math.floor(origin[1] - dlon), math.floor(origin[1] + dlon)))
+
+
 def typed_records(raw: DataFrame) -> DataFrame:
     """Typed view of raw-store rows (text fields) with numbers parsed.
 
