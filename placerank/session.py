@@ -49,8 +49,12 @@ def shared_dir(spark: SparkSession) -> str:
     registered as its checkpoint folder.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        # The folder was named in the session only; reliable checkpoints need it on the context too.
+        spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = context_dir
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
