@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placerank.jobs.reviews import COUNTING_SQL, LATEST_SQL, _IDS_SQL
+from placerank.jobs.reviews import COUNTING_SQL, LATEST_SQL, RATING_IDS_SQL
 from placerank.jobs.tips import export_merged
 from placerank.operators.ratings import encode_ratings, latest_ratings
 from placerank.schemas import RECORD_FIELDS
@@ -107,7 +107,7 @@ def write_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _LINES_SQL = f"""
-WITH latest AS ({LATEST_SQL}), {_IDS_SQL},
+WITH latest AS ({LATEST_SQL}), {RATING_IDS_SQL},
 enc AS (SELECT u."user", i.item, l.stars AS rating, CAST(epoch(l.review_date) * 1000 AS BIGINT) AS millis
         FROM latest l JOIN users u USING (user_id) JOIN items i USING (business_id))
 """

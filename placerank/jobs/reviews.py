@@ -32,7 +32,8 @@ SELECT user_id, business_id, stars, review_date FROM (
                                ORDER BY review_date DESC NULLS LAST, stars DESC) AS n
   FROM ({COUNTING_SQL})) WHERE n = 1
 """
-_IDS_SQL = f"""
+# Dense ids of users and businesses with a latest rating, in code-point order (needs a "latest" view).
+RATING_IDS_SQL = f"""
 users AS (SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) AS INTEGER) AS "user"
           FROM (SELECT DISTINCT user_id FROM latest)),
 items AS (SELECT business_id, CAST(row_number() OVER (ORDER BY business_id) AS INTEGER) AS item
@@ -85,7 +86,7 @@ def encode_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ENCODE_RATINGS_SQL = f"""
-WITH latest AS ({LATEST_SQL}), {_IDS_SQL}
+WITH latest AS ({LATEST_SQL}), {RATING_IDS_SQL}
 SELECT u."user", i.item, l.stars AS rating, CAST(epoch(l.review_date) * 1000 AS BIGINT) AS millis
 FROM latest l JOIN users u USING (user_id) JOIN items i USING (business_id)
 """
@@ -158,7 +159,7 @@ def candidate_pairs(spark: SparkSession, folder: str, food: str = LAS_VEGAS_SEAR
 
 CANDIDATE_PAIRS_SQL = f"""
 WITH latest AS (
-  SELECT * FROM ({LATEST_SQL}) WHERE business_id IN ({_LV_IDS_SQL})), {_IDS_SQL},
+  SELECT * FROM ({LATEST_SQL}) WHERE business_id IN ({_LV_IDS_SQL})), {RATING_IDS_SQL},
 target AS (SELECT user_id FROM latest GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
 SELECT u."user", i.item FROM target JOIN users u USING (user_id) CROSS JOIN items i
 """
