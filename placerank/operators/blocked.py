@@ -12,13 +12,20 @@ recommend for all users, restricted to items of the user's own key.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placerank.operators.ranking import top_k_per_group
 
+# The block function runs in Python workers; ship it by value so workers do
+# not need this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 USER_BLOCK = 1024
 ITEM_BLOCK = 4096
 
