@@ -77,7 +77,7 @@ def csv_to_json(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_csv_named(spark, paths["records"], RECORD_FIELDS)
     # An empty source field is null in the JSON.
     as_json = rows.select(*[F.nullif(F.col(f), F.lit("")).alias(f) for f in RECORD_FIELDS], "surplus").persist()
-    as_json.where("surplus").write.mode("overwrite").parquet(f"{out}/surplus")
+    as_json.where("surplus").write.parquet(f"{out}/surplus")
     write_json_op(as_json.drop("surplus"), f"{out}/json")
     schema = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
     return spark.read.schema(schema).json(f"{out}/json")
@@ -127,7 +127,7 @@ def read_ratings(spark: SparkSession, folder: str, target_user: int = 1) -> Data
     parts = []
     for source in ("ratings", "pairs"):
         good, bad = read_ratings_op(spark, f"{out}/{source}")
-        bad.write.mode("overwrite").text(f"{out}/bad_{source}")
+        bad.write.text(f"{out}/bad_{source}")
         parts.append(good.select(F.lit(source).alias("source"), "user", "item", "rating", "millis"))
     return parts[0].unionByName(parts[1])
 

@@ -45,7 +45,7 @@ def flatten_to_csv(spark: SparkSession, lines: DataFrame, out: str) -> tuple[lis
     cells = flat_cells(lines, paths).cache()
     write_csv(cells.select(*[F.col("cells")[i].alias(p) for i, p in enumerate(paths)]), f"{out}/csv")
     rejected = lines.join(object_lines(lines).select("line_no"), "line_no", "left_anti")
-    rejected.agg(F.count("*").alias("rejected_lines")).write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected.agg(F.count("*").alias("rejected_lines")).write.parquet(f"{out}/rejected")
     return paths, cells
 
 

@@ -173,10 +173,10 @@ def quarantine_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """
     clean, bad = quarantine_op(read_table(spark, folder, "reviews"), read_table(spark, folder, "businesses"))
     out = new_run_dir(spark, "quarantine-reviews")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    bad.write.parquet(f"{out}/quarantine")
     bad_back = spark.read.parquet(f"{out}/quarantine")
-    bad_back.groupBy("reason").count().write.mode("overwrite").parquet(f"{out}/counts")
+    bad_back.groupBy("reason").count().write.parquet(f"{out}/counts")
     return bad_back
 
 

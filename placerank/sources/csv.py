@@ -69,13 +69,13 @@ def read_csv_positional(spark: SparkSession, path: str, layout: dict[str, int],
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV with a header in every part file and quotes only where needed."""
     (df.write.mode(mode).options(**_COMMON).option("header", str(header).lower())
      .option("quoteAll", "false").csv(path))
 
 
-def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write every field quoted, no header; one part file when ``single_file``.
 
     A single file funnels the whole output through one task, so it is meant

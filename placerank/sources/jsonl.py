@@ -44,6 +44,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType,
     return parse_json_lines(spark.read.text(path), schema, "value", corrupt_column)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row; null fields are written as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)
