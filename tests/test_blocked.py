@@ -26,3 +26,26 @@ def test_blocked_top_items_equal_brute_force(spark):
             for rank, (_, i) in enumerate(sorted(scored)[:limit], start=1):
                 want[(u, rank)] = i
         assert got == want
+
+
+def test_block_scoring_runs_where_workers_cannot_import_the_package(tmp_path):
+    # The driver adds the package to its own path only; Python workers start elsewhere.
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from placerank.session import build_session
+from placerank.operators.blocked import top_items
+spark = build_session(master="local[2]")
+users = spark.createDataFrame([("s", 1, [1.0, 0.0])], "set_key string, user long, features array<float>")
+items = spark.createDataFrame([("s", 7, [2.0, 0.0]), ("s", 8, [1.0, 0.0])], "set_key string, item long, features array<float>")
+print("ITEMS", [r["item"] for r in top_items(users, items, 1).collect()])
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True,
+                         text=True, timeout=300)
+    assert "ITEMS [7]" in out.stdout, out.stderr[-2000:]
