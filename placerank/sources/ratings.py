@@ -24,9 +24,17 @@ def pair_lines(target_user: int, items: DataFrame, item: str = "item") -> DataFr
 def write_ratings(encoded: DataFrame, path: str, pairs_path: str | None = None,
                   target_user: int | None = None, mode: str = "errorifexists") -> None:
     """Write rating lines to ``path``; with a target user, also its scoring pairs to ``pairs_path``."""
-    rating_lines(encoded).write.mode(mode).text(path)
-    if target_user is not None and pairs_path is not None:
-        pair_lines(target_user, encoded.select("item").distinct()).write.mode(mode).text(pairs_path)
+    both = target_user is not None and pairs_path is not None
+    if both:
+        # Both files read the encoded ratings: compute them once.
+        encoded = encoded.persist()
+    try:
+        rating_lines(encoded).write.mode(mode).text(path)
+        if both:
+            pair_lines(target_user, encoded.select("item").distinct()).write.mode(mode).text(pairs_path)
+    finally:
+        if both:
+            encoded.unpersist()
 
 
 def parse_rating_lines(lines: DataFrame, line: str = "value") -> tuple[DataFrame, DataFrame]:
