@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placerank.functions.geo import valid_point
-from placerank.functions.text import category_text
 from placerank.operators.geo import with_distance, within_radius as within_radius_op
 from placerank.operators.ranking import (rating_by_name as rating_by_name_op, top_k,
-                                         top_k_per_group, top_rated as top_rated_op,
-                                         best_per_key)
+                                         top_k_per_group, top_rated as top_rated_op)
 from placerank.operators.search import (filter_category as filter_category_op,
-                                        search_businesses as search_op, search_condition)
+                                        search_businesses as search_op)
 from placerank.schemas import DEFAULT_ORIGIN, DEFAULT_RADIUS_KM
 from placerank.sources.tables import read_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placerank.jobs.reviews import COUNTING_SQL, LATEST_SQL, RATING_IDS_SQL
+from placerank.jobs.reviews import LATEST_SQL, RATING_IDS_SQL
 from placerank.jobs.tips import export_merged
 from placerank.operators.ratings import encode_ratings, latest_ratings
 from placerank.schemas import RECORD_FIELDS
