@@ -80,3 +80,20 @@ def test_json_to_csv_cells(spark, tiny):
     for r in cells:
         found, value = _at(objects[r["line_no"]], r["path"])
         assert r["cell"] == ("" if not found or value is None else _text(value))
+
+
+def test_flat_csv_has_sorted_header_and_one_record_per_object_line(spark, tiny):
+    import uuid
+
+    from placerank.session import shared_dir
+    from placerank.sources.tables import read_table
+
+    objects, line_nos = _objects(tiny)
+    out = f"{shared_dir(spark)}/flat-{uuid.uuid4().hex[:8]}"
+    paths, _ = nested.flatten_to_csv(spark, read_table(spark, tiny, "dump_lines"), out)
+    assert paths == sorted(paths)
+    back = spark.read.options(header="true", multiLine="true", escape='"').csv(f"{out}/csv")
+    assert back.columns == paths
+    assert back.count() == len(objects)
+    rejected = spark.read.parquet(f"{out}/rejected").first()["rejected_lines"]
+    assert rejected == len(line_nos) - len(objects)
