@@ -45,9 +45,12 @@ def number_keys(keys: DataFrame, kind: str = "kind", key: str = "key", id_col: s
     """
     spark: SparkSession = keys.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (keys.select(kind, key).where(F.col(key).isNotNull()).distinct()
-              .repartitionByRange(n, kind, key).sortWithinPartitions(kind, key)
+    distinct = keys.select(kind, key).where(F.col(key).isNotNull()).distinct()
+    # Without a fixed count, adaptive execution merges neighbouring ranges into
+    # partitions of a useful size; merged partitions still hold consecutive ranges.
+    ranged = distinct.repartitionByRange(partitions, kind, key) if partitions else \
+        distinct.repartitionByRange(kind, key)
+    ranged = (ranged.sortWithinPartitions(kind, key)
               .select(kind, key, F.spark_partition_id().alias("_p"),
                       F.monotonically_increasing_id().alias("_m"))
               .checkpoint(eager=True))
