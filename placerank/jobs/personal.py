@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from placerank.jobs.businesses import LAS_VEGAS_SEARCH
 from placerank.jobs.reviews import LATEST_SQL, candidate_latest, most_active_user
-from placerank.operators.als import factor_rows, predict_ratings as predict_op, recommend_for_all, train_als as train_op
+from placerank.operators.als import factor_rows, predict_ratings as predict_op, train_als as train_op
+from placerank.operators.blocked import top_items
 from placerank.operators.ranking import top_k_per_group
 from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, latest_ratings
 from placerank.operators.search import search_businesses
@@ -108,10 +109,13 @@ def recommend_all_users(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     model = train_op(ratings)
     if model is None:
         return spark.createDataFrame([], "user_id string, rank int, business_id string, score double")
-    recs = recommend_for_all(model, k).join(users, "user").join(items, "item") \
-        .withColumn("score", F.col("score").cast("double"))
-    return top_k_per_group(recs, ["user_id"], k, [F.col("score").desc(), "business_id"]) \
-        .select("user_id", "rank", "business_id", "score")
+    # Every user against every rated business as a blocked product of the factors,
+    # best k per user with ties to the smaller id (item numbers follow business ids).
+    everyone = F.lit("all").alias("key")
+    best = top_items(model.userFactors.select(everyone, F.col("id").alias("user"), "features"),
+                     model.itemFactors.select(everyone, F.col("id").alias("item"), "features"), k, key="key")
+    return (best.join(users, "user").join(items, "item")
+            .select("user_id", "rank", "business_id", F.col("score").cast("double").alias("score")))
 
 
 def als_holdout_error(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,14 +50,3 @@ def predict_ratings(model: ALSModel, pairs: DataFrame, user: str = "user", item:
     """
     scored = model.transform(pairs)
     return scored.withColumnRenamed("prediction", out).where(~F.isnan(out))
-
-
-def recommend_for_all(model: ALSModel, k: int, user: str = "user") -> DataFrame:
-    """Each trained user's best items, as (user, item, score) rows.
-
-    Ties at the cut are settled by the caller: twice ``k`` items are asked
-    for so that a re-rank by (score, item) keeps the right ones.
-    """
-    recs = model.recommendForAllUsers(2 * k)
-    return recs.select(F.col(user), F.explode("recommendations").alias("r")) \
-        .select(user, F.col("r.item").alias("item"), F.col("r.rating").alias("score"))

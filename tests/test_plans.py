@@ -25,11 +25,13 @@ def test_no_python_and_no_products(spark, tiny, job):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
-def test_scoring_every_user_uses_only_the_blocked_factor_product(spark, tiny):
-    # Scoring every user against every item is the question itself; Spark ML multiplies factor
-    # blocks and keeps each user's best items per block instead of emitting all pairs as rows.
+def test_scoring_every_user_pairs_factor_blocks_not_rows(spark, tiny):
+    # Scoring every user against every item is the question itself.  The product is taken
+    # between blocks of up to thousands of factor vectors, each block pair scored in one task
+    # that keeps only the best items per user, never between (user, item) rows.
     plan = _plan(personal.recommend_all_users(spark, tiny))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" in plan
+    assert "collect_list" in plan
 
 
 def test_radius_reaches_the_scan(spark, tiny):
