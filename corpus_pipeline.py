@@ -24,11 +24,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; texts without any stay as they are."""
-    left = substrings.remove_repeats(docs, REPEAT_WORDS).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("_left.kept", "_docs.text")
-    return docs.alias("_docs").join(left.alias("_left"), "doc_id", "left").select(*(
-        {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}.get(c, F.col(f"_docs.{c}"))
-        for c in docs.columns))
+    text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
+    return (substrings.remove_repeats(docs, REPEAT_WORDS).withColumn("text", text)
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

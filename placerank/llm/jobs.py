@@ -25,8 +25,9 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without word sequences that occur earlier in the corpus."""
-    left = substrings.remove_repeats(read_table(spark, tables_dir, "documents"), REPEAT_WORDS)
-    return left.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeats(docs, REPEAT_WORDS).select(
+        "doc_id", "repeats.n_words", "repeats.n_removed", sha256(F.col("repeats.kept")).alias("kept_sha256"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

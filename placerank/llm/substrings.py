@@ -95,34 +95,33 @@ def repeated_windows(texts: DataFrame, window: int, first_level: int) -> DataFra
 
 
 def remove_repeats(docs: DataFrame, window: int, first_level: int | None = None) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept): each document's text without the words covered by a window of
-    ``window`` words whose sequence also starts earlier in the corpus.
+    """Every document with ``repeats``: a struct of ``n_words``, ``n_removed`` and ``kept``, the text without the
+    words covered by a window of ``window`` words whose sequence also starts earlier in the corpus.
 
-    ``docs`` needs a unique ``doc_id`` and ``text``; other columns are ignored. Windows are judged on the
-    input, never on what is left. ``kept`` joins the words by single spaces; null and empty texts
-    have no words. Search starts at windows of ``first_level`` words, half of ``window`` if not given.
+    ``docs`` needs a unique ``doc_id`` and ``text``; all its columns stay as they are (an own ``repeats`` is
+    replaced). Windows are judged on the input, never on what is left. ``kept`` joins the words by
+    single spaces; null and empty texts have no words. Search starts at windows of ``first_level``
+    words, half of ``window`` if not given.
     """
     first_level = first_level or window // 2
     if not 0 < first_level < window:
         raise ValueError("the first level must be shorter than the window")
-    texts = docs.select("doc_id", "text")
 
     @pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
         rows = []
         for text, starts in zip(texts, lists):
             tokens = words(text)
-            if starts is None:
-                rows.append((len(tokens), 0, b" ".join(tokens).decode()))
-                continue
-            edges = np.zeros(len(tokens) + 1, "i8")
-            edges[starts] += 1
-            edges[np.asarray(starts) + window] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
-            kept = b" ".join([t for t, g in zip(tokens, gone.tolist()) if not g])
-            rows.append((len(tokens), int(gone.sum()), kept.decode()))
+            gone = np.zeros(len(tokens), "?")
+            if starts is not None:
+                edges = np.zeros(len(tokens) + 1, "i8")
+                edges[starts] += 1
+                edges[starts + window] -= 1
+                gone = np.cumsum(edges[:-1]) > 0
+                kept = [t for t, g in zip(tokens, gone.tolist()) if not g]
+            rows.append((len(tokens), int(gone.sum()), b" ".join(tokens if starts is None else kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    repeated = repeated_windows(texts, window, first_level)
-    return (texts.join(repeated, "doc_id", "left").select("doc_id", cut("text", "starts").alias("c"))
-            .select("doc_id", "c.*"))
+    repeated = repeated_windows(docs.select("doc_id", "text"), window, first_level)
+    return (docs.join(repeated.withColumnRenamed("starts", "_starts"), "doc_id", "left")
+            .withColumn("repeats", cut("text", "_starts")).drop("_starts"))

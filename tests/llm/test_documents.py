@@ -52,7 +52,9 @@ def test_decoding_odd_ids(spark):
 @pytest.mark.parametrize("window, first_level", [(20, None), (20, 5), (7, 2), (2, None)])
 def test_repeated_windows(spark, tables, documents, window, first_level):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    assert by_id(substrings.remove_repeats(docs, window, first_level)) == expected.unrepeated(documents, window)
+    found = substrings.remove_repeats(docs, window, first_level)
+    assert found.columns == [*docs.columns, "repeats"]
+    assert by_id(found.select("doc_id", "repeats.*")) == expected.unrepeated(documents, window)
 
 
 def test_unrepeated_texts(spark, tables, documents):
