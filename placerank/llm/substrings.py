@@ -3,7 +3,8 @@
 Windows are found level by level. At each level only windows that are repeated at one length are
 extended to twice that length. Of all short windows inside a longer one, the one with the least
 hash stands for it; copies of the longer window share it, so about one window in six has to
-be shuffled, and a longer window whose short one occurs once is out for good.
+be shuffled, and a longer window whose short one is in no other document is out for good.
+Repeats within one document are found where the document is.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from placerank.llm.workers import pandas_udf, ship
 
 # Any odd 64-bit number with well mixed bits.
 _FACTOR = 0x9E3779B97F4A7C15
-SPANS = "gram long, doc_id long, first int, last int"
 
 
 def _grams(tokens: list[bytes], size: int) -> np.ndarray:
@@ -32,66 +32,59 @@ def _grams(tokens: list[bytes], size: int) -> np.ndarray:
     return out * np.uint64(_FACTOR)
 
 
-def _starts(firsts, lasts) -> np.ndarray:
-    return np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts)])
+def _stand_ins(grams: np.ndarray, windows: int) -> np.ndarray:
+    """For every run of ``windows`` grams the place of its least one."""
+    if len(grams) < windows:
+        return np.zeros(0, "i8")
+    return sliding_window_view(grams, windows).argmin(axis=1) + np.arange(len(grams) - windows + 1)
 
 
-def _extend(size: int, longer: int):
-    """Finds, for every window of ``longer`` words, the window of ``size`` words that stands for it."""
-    def spans(batches):
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                grams = _grams(words(row.text), size)
-                if len(grams) <= longer - size:
-                    continue
-                least = sliding_window_view(grams, longer - size + 1).argmin(axis=1)
-                least += np.arange(len(least))
-                first = np.flatnonzero(np.diff(least, prepend=-1))
-                last, least = np.append(first[1:], len(least)) - 1, least[first]
-                if "firsts" in batch:
-                    live = np.isin(least, _starts(row.firsts, row.lasts))
-                    first, last, least = first[live], last[live], least[live]
-                out.append((grams[least].view("i8"), np.full(len(first), row.doc_id), first, last))
-            yield _frame(out, ["gram", "doc_id", "first", "last"])
-    return spans
-
+def _candidates(before: int | None, size: int, longer: int | None):
+    """Finds each document's windows of ``size`` words that may be repeated.
 
-def _frame(parts: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame({c: np.concatenate([p[i] for p in parts]) if parts else [] for i, c in enumerate(columns)})
-
-
-def repeated_windows(texts: DataFrame, window: int, first_level: int) -> DataFrame:
-    """(doc_id, starts): first words of the ``window``-word windows whose sequence also starts earlier,
-    in a document of smaller ``doc_id`` or before it in the same one.
+    Those are all at the first level, else those whose window of ``before`` words is live, that is
+    repeated. If a longer level follows, only windows that stand for a longer one are given.
     """
-    def windows(batches):
+    def find(batches):
         for batch in batches:
-            out = []
+            grams, docs = [np.zeros(0, "u8")], [np.zeros(0, "i8")]
             for row in batch.itertuples(index=False):
-                if row.text is not None:
-                    starts = _starts(row.firsts, row.lasts)
-                    grams = _grams(words(row.text), window)[starts]
-                    out.append((grams.view("i8"), np.full(len(starts), row.doc_id), starts))
-            yield _frame(out, ["gram", "doc_id", "start"])
-
+                if row.text is None:
+                    continue
+                tokens = words(row.text)
+                own = _grams(tokens, size)
+                may = np.ones(len(own), "?")
+                if before:
+                    shorter = _grams(tokens, before)
+                    may = np.isin(shorter[_stand_ins(shorter, size - before + 1)].view("i8"), row.live)
+                if longer:
+                    chosen = np.zeros(len(own), "?")
+                    chosen[_stand_ins(own, longer - size + 1)] = True
+                    may &= chosen
+                grams.append(np.unique(own[may]))
+                docs.append(np.full(len(grams[-1]), row.doc_id))
+            yield pd.DataFrame({"gram": np.concatenate(grams).view("i8"), "doc_id": np.concatenate(docs)})
+    return find
+
+
+def earlier_windows(texts: DataFrame, window: int, first_level: int) -> DataFrame:
+    """(doc_id, live): hashes of a document's ``window``-word windows that a document of smaller ``doc_id`` has too."""
     ship(texts.sparkSession)
-    size, level = first_level, texts
-    while size < window:
-        longer = min(2 * size, window)
-        spans = level.mapInPandas(_extend(size, longer), SPANS)
-        again = spans.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-        live = (spans.join(again, "gram").groupBy("doc_id")
-                .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")))
+    level, before, size = texts, None, first_level
+    while True:
+        longer = min(2 * size, window) if size < window else None
+        found = level.mapInPandas(_candidates(before, size, longer), "gram long, doc_id long")
+        lowest = found.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        again = found.join(lowest, "gram")
+        if not longer:
+            again = again.where("doc_id > low")
+        live = again.groupBy("doc_id").agg(F.collect_list("gram").alias("live"))
+        if not longer:
+            return live
         # A left join shuffles the texts just as the last join does, so that Spark does it once for all.
         level = texts.join(live, "doc_id", "left").select(
-            "doc_id", F.when(F.col("spans").isNotNull(), F.col("text")).alias("text"),
-            F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts"))
-        size = longer
-    found = level.mapInPandas(windows, "gram long, doc_id long, start int")
-    earliest = found.groupBy("gram").agg(F.min(F.struct("doc_id", "start")).alias("e"), F.count("*").alias("n"))
-    return (found.join(earliest.where("n > 1"), "gram").where("doc_id <> e.doc_id or start <> e.start")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+            "doc_id", F.when(F.col("live").isNotNull(), F.col("text")).alias("text"), "live")
+        before, size = size, longer
 
 
 def remove_repeats(docs: DataFrame, window: int, first_level: int | None = None) -> DataFrame:
@@ -110,18 +103,23 @@ def remove_repeats(docs: DataFrame, window: int, first_level: int | None = None)
     @pandas_udf("n_words long, n_removed long, kept string")
     def cut(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, starts in zip(texts, lists):
+        for text, earlier in zip(texts, lists):
             tokens = words(text)
-            gone = np.zeros(len(tokens), "?")
-            if starts is not None:
+            grams = _grams(tokens, window)
+            starts = np.ones(len(grams), "?")
+            starts[np.unique(grams, return_index=True)[1]] = False
+            if earlier is not None:
+                starts |= np.isin(grams.view("i8"), earlier)
+            n_removed = 0
+            if starts.any():
                 edges = np.zeros(len(tokens) + 1, "i8")
-                edges[starts] += 1
-                edges[starts + window] -= 1
+                edges[:len(starts)] += starts
+                edges[window:] -= starts
                 gone = np.cumsum(edges[:-1]) > 0
-                kept = [t for t, g in zip(tokens, gone.tolist()) if not g]
-            rows.append((len(tokens), int(gone.sum()), b" ".join(tokens if starts is None else kept).decode()))
+                tokens, n_removed = [t for t, g in zip(tokens, gone.tolist()) if not g], int(gone.sum())
+            rows.append((len(tokens) + n_removed, n_removed, b" ".join(tokens).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    repeated = repeated_windows(docs.select("doc_id", "text"), window, first_level)
-    return (docs.join(repeated.withColumnRenamed("starts", "_starts"), "doc_id", "left")
-            .withColumn("repeats", cut("text", "_starts")).drop("_starts"))
+    earlier = earlier_windows(docs.select("doc_id", "text"), window, first_level)
+    return (docs.join(earlier.withColumnRenamed("live", "_earlier"), "doc_id", "left")
+            .withColumn("repeats", cut("text", "_earlier")).drop("_earlier"))
