@@ -5,19 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placerank.llm import bpe, packing, quality, simhash, substrings, token_counts
+from placerank.llm import bpe, packing, quality, sharding, simhash, substrings, token_counts, urls, vectors
 from placerank.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
 END_ID = 2
 REPEAT_WORDS = 20
 SHINGLE_WORDS, MAX_BITS = 4, 4
+SHARDS = 8
+NEAR_COSINE = 0.95
+URL_RULES = [
+    urls.Rule("com", "/", allow=True),
+    urls.Rule("example.com", "/en/", allow=False),
+    urls.Rule("www.example.com", "/en/", allow=True),
+    urls.Rule("net", "/es/", allow=False),
+    urls.Rule("net", "/fr/", allow=False),
+]
 
 
 def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, by its url and its host's links."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document; equal row counts are the law, copies stay together within it."""
+    return (sharding.assign_shards(read_table(spark, tables_dir, "documents"), SHARDS)
+            .withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training context."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), bpe.default_tokenizer(), CONTEXT_TOKENS)
@@ -58,3 +78,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence and place of every piece of every document."""
     pieces = packing.cut_pieces(read_table(spark, tables_dir, "documents"), bpe.default_tokenizer(), END_ID, CONTEXT_TOKENS)
     return packing.pack(pieces, CONTEXT_TOKENS)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector; the first of each group is kept."""
+    found = vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), NEAR_COSINE)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
