@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placerank.llm import bpe, packing, quality, sharding, simhash, substrings, token_counts, urls, vectors
+from placerank.llm import bpe, mixing, packing, quality, sharding, simhash, substrings, token_counts, urls, vectors
 from placerank.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -84,3 +84,10 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every vector; the first of each group is kept."""
     found = vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), NEAR_COSINE)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that never saw the tenth held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = mixing.score_texts(read_table(spark, tables_dir, "documents").withColumn("learn", ~held_out))
+    return scores.withColumn("held_out", held_out)
