@@ -28,7 +28,7 @@ from placerank.session import new_run_dir
 END = b""
 ORDERS = (1, 2, 3, None)
 # Counters of each predictor, shared by the contexts whose hashes meet.
-SLOT_BITS = 20
+SLOT_BITS = 19
 SLOTS = 1 << SLOT_BITS
 # Expected tokens in the sample on which the weights are learned, drawn by frequency.
 SAMPLE_TOKENS = 40_000
@@ -36,7 +36,7 @@ SAMPLE_TOKENS = 40_000
 COMMON_WORDS = 1 << 17
 # So much smoothing that an unseen word still has a share.
 ADD = 0.1
-_GATES, _STEPS, _BATCH = 12, 24, 2048
+_GATES, _STEPS = 12, 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,17 +103,16 @@ class Mixer:
 
     def learn(self, tokens: list[bytes], rate: float = 0.02) -> None:
         """Refine the weights bit by bit, in small batches in the order of the tokens."""
-        _, bits, node, slots = bit_slots(tokens)
-        for at in range(0, len(bits), _BATCH):
-            part = slice(at, at + _BATCH)
-            x, gate = self.inputs(slots[:, part])
+        for at in range(0, len(tokens), 50):
+            _, bits, node, slots = bit_slots(tokens[at:at + 50])
+            x, gate = self.inputs(slots)
             p = _squash((x * self.weights[gate]).sum(axis=1))
             change = np.zeros_like(self.weights)
-            np.add.at(change, gate, (bits[part] - p)[:, None] * x)
+            np.add.at(change, gate, (bits - p)[:, None] * x)
             self.weights += rate * change / np.maximum(1, np.bincount(gate, minlength=_GATES))[:, None]
             step = np.rint(p * _STEPS).astype("i8")
-            np.add.at(self.turned_out, (node[part], step), bits[part])
-            np.add.at(self.seen, (node[part], step), 1)
+            np.add.at(self.turned_out, (node, step), bits)
+            np.add.at(self.seen, (node, step), 1)
 
     def cost(self, tokens: list[bytes]) -> np.ndarray:
         """The log10 probability of each token."""
@@ -139,8 +138,8 @@ def train(counts: DataFrame, total: int) -> Mixer:
     def observe(batches):
         sums = np.zeros((len(ORDERS), 2, SLOTS))
         for batch in batches:
-            for at in range(0, len(batch), 20_000):
-                part = batch[at:at + 20_000]
+            for at in range(0, len(batch), 5_000):
+                part = batch[at:at + 5_000]
                 token, bits, _, slots = bit_slots(part["word"].tolist())
                 n = part["n"].to_numpy()[token]
                 for i, own in enumerate(slots):
@@ -179,8 +178,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def rate(batches):
         for batch in batches:
-            for at in range(0, len(batch), 20_000):
-                part = batch[at:at + 20_000]
+            for at in range(0, len(batch), 5_000):
+                part = batch[at:at + 5_000]
                 yield part.assign(cost=mixer.value.cost(part["word"].tolist()))
 
     counts.mapInPandas(rate, "word binary, n long, cost double").write.parquet(path := new_run_dir(spark, "costs"))
