@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placerank.functions.text import strip
+
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MILLIS_PER_DAY = 86_400_000
 
 
 def strict_date(text: Column | str) -> Column:
     """Trimmed text read strictly as yyyy-MM-dd with a valid calendar date, else null."""
-    col = F.trim(F.col(text) if isinstance(text, str) else text)
+    col = strip(text)
     return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 

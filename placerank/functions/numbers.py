@@ -6,10 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Signed decimals with an optional exponent; no type suffixes and no words but NaN.
+DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
+
+
 def parse_double(text: Column | str) -> Column:
     """Text to double; 'NaN' gives NaN, empty or unparseable text gives null."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(F.trim(col) != "", col.try_cast("double"))
+    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
 
 
 def parse_long(text: Column | str) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\r\n"
+
 # Separator placed between category names when a category list is read as text.
 CATEGORY_SEPARATOR = ";"
 
@@ -35,3 +37,8 @@ def contains_term(value: Column, term: str) -> Column:
 def contains_term_col(value: Column, term: Column) -> Column:
     """Substring test where the term is itself a column (per-row search terms)."""
     return (term == F.lit("")) | F.coalesce(F.instr(value, term) > 0, F.lit(False))
+
+
+def strip(text: Column | str) -> Column:
+    """Text without white space around it."""
+    return F.trim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE))

@@ -12,6 +12,7 @@ from placerank.operators.ranking import (rating_by_name as rating_by_name_op, to
 from placerank.operators.search import (filter_category as filter_category_op,
                                         search_businesses as search_op)
 from placerank.schemas import DEFAULT_ORIGIN, DEFAULT_RADIUS_KM
+from placerank.session import new_run_dir
 from placerank.sources.tables import read_table
 
 # Default search terms of the example jobs.
@@ -184,9 +185,11 @@ SELECT category, rank, business_id, stars, km FROM (
 
 
 def quarantine_businesses(spark: SparkSession, folder: str) -> DataFrame:
-    """Businesses flagged bad_location, missing_stars or no_categories, one row per reason."""
-    b = read_table(spark, folder, "businesses")
-    return flag_businesses(b)
+    """Businesses flagged bad_location, missing_stars or no_categories, one row per reason; written to a quarantine."""
+    flagged = flag_businesses(read_table(spark, folder, "businesses"))
+    out = new_run_dir(spark, "quarantine-businesses")
+    flagged.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def flag_businesses(b: DataFrame) -> DataFrame:

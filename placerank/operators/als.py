@@ -10,14 +10,13 @@ from placerank.schemas import ALS_BLOCKS, ALS_ITERATIONS, ALS_RANK, ALS_REG, ALS
 
 
 def train_als(ratings: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
-              reg: float = ALS_REG, seed: int = ALS_SEED, blocks: int | None = ALS_BLOCKS,
+              reg: float = ALS_REG, seed: int = ALS_SEED, blocks: int = ALS_BLOCKS,
               user: str = "user", item: str = "item", rating: str = "rating") -> ALSModel | None:
     """Fit explicit-feedback ALS; ``None`` when there are no ratings (no fit happens).
 
     The factors depend on the seed and on the number of user and item
-    blocks (the fit's parallelism).  The seed is fixed; ``blocks`` defaults
-    to the session's default parallelism so the fit spreads over the whole
-    cluster, and should be pinned when results must match across clusters.
+    blocks (the fit's parallelism).  Both are fixed by default, so that results
+    match across clusters; raise ``blocks`` to spread a large fit further.
     Unknown users or items are dropped at prediction time rather than scored NaN.
     """
     # The ratings are read several times by the fit; materialise them once.
@@ -25,8 +24,6 @@ def train_als(ratings: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_IT
     try:
         if data.count() == 0:
             return None
-        if blocks is None:
-            blocks = max(1, ratings.sparkSession.sparkContext.defaultParallelism)
         als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
                   nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks,
                   userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy="drop")

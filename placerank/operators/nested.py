@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placerank.functions.json import is_one_object
+from placerank.session import shared_dir
+
 PATH_SEPARATOR = "."
 # Joins a key chain into one lookup key without clashing with dots inside keys.
 CHAIN_SEPARATOR = "\u0001"
-MAX_DEPTH = 64
 
 
 def _is_object(var: Column) -> Column:
@@ -30,7 +32,7 @@ def object_lines(lines: DataFrame, line: str = "line", key: str = "line_no") ->
     """Lines that are exactly one JSON object, with their text and VARIANT value."""
     var = F.try_parse_json(F.col(line))
     return (lines.select(key, F.col(line).alias("_text"), var.alias("_var"))
-            .where(_is_object(F.col("_var"))))
+            .where(is_one_object(F.col("_text")) & _is_object(F.col("_var"))))
 
 
 def json_nodes(lines: DataFrame, line: str = "line", key: str = "line_no") -> DataFrame:
@@ -39,10 +41,11 @@ def json_nodes(lines: DataFrame, line: str = "line", key: str = "line_no") -> Da
     Columns: ``key``, chain (array of keys), path (keys joined by '.'),
     text (the member rendered as text; null for JSON null) and is_object.
     """
+    shared_dir(lines.sparkSession)
     frontier = object_lines(lines, line, key).select(
         key, F.array().cast("array<string>").alias("chain"), "_text", "_var")
     levels = []
-    for _ in range(MAX_DEPTH):
+    while True:
         members = F.map_zip_with(F.from_json(F.col("_text"), "map<string,string>"),
                                  F.col("_var").try_cast("map<string,variant>"),
                                  lambda k, t, v: F.struct(t.alias("t"), v.alias("v")))
@@ -50,7 +53,7 @@ def json_nodes(lines: DataFrame, line: str = "line", key: str = "line_no") -> Da
                     .select(key, F.concat("chain", F.array("k")).alias("chain"),
                             F.col("m.t").alias("_text"), F.col("m.v").alias("_var"))
                     .withColumn("is_object", _is_object(F.col("_var")))
-                    .cache())
+                    .checkpoint())  # keeps the plan of the deepest level as small as the first one's
         levels.append(children)
         frontier = children.where("is_object").select(key, "chain", "_text", "_var")
         if frontier.limit(1).count() == 0:

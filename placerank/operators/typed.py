@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from placerank.functions.dates import epoch_millis, strict_date
 from placerank.functions.numbers import valid_stars
+from placerank.functions.text import strip
 
 
 def typed_reviews(reviews: DataFrame) -> DataFrame:
     """Trimmed ids, numeric stars, strict ``review_date`` and its epoch millis."""
     return reviews.select(
         "review_id",
-        F.trim("user_id").alias("user_id"),
-        F.trim("business_id").alias("business_id"),
+        strip("user_id").alias("user_id"),
+        strip("business_id").alias("business_id"),
         F.col("stars").cast("double").alias("stars"),
         strict_date("date").alias("review_date"),
     ).withColumn("review_millis", epoch_millis("review_date"))
@@ -23,9 +24,9 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
 def typed_tips(tips: DataFrame) -> DataFrame:
     """Trimmed ids, text as given, likes as given and a strict ``tip_date``."""
     return tips.select(
-        F.trim("user_id").alias("user_id"),
+        strip("user_id").alias("user_id"),
         "text",
-        F.trim("business_id").alias("business_id"),
+        strip("business_id").alias("business_id"),
         "likes",
         strict_date("date").alias("tip_date"),
     )

@@ -67,4 +67,4 @@ ALS_RANK = 5
 ALS_ITERATIONS = 10
 ALS_REG = 0.01
 ALS_SEED = 42
-ALS_BLOCKS = None  # None: the session default parallelism
+ALS_BLOCKS = 8  # fixed: the factors depend on it, so results don't change with the cluster

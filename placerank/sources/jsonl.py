@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placerank.functions.json import is_one_object
+
 CORRUPT_COLUMN = "corrupt_record"
 
 
@@ -13,22 +15,27 @@ def parse_object(line: Column, schema: T.StructType) -> tuple[Column, Column]:
     """Parse text as one JSON object under ``schema``.
 
     Returns (parsed struct, is_object).  Text that is not exactly one JSON
-    object (truncated, an array, a scalar) is not an object.
+    object (truncated, an array, a scalar, more text behind it) is not an
+    object.  A value that does not fit its field's type gives null there alone.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(line, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    is_object = (line.isNotNull() & F.ltrim(line).startswith("{")
-                 & parsed.isNotNull() & parsed["_corrupt"].isNull())
-    return parsed, is_object
+    text = F.from_json(line, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+
+    def typed(field: T.StructField) -> Column:
+        value = text[field.name]
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.from_json(value, field.dataType.simpleString())
+        return value.try_cast(field.dataType)
+
+    return F.struct(*[typed(f).alias(f.name) for f in schema.fields]), is_one_object(line)
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType, line: str = "value",
                      corrupt_column: str = CORRUPT_COLUMN, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per non-blank line: the declared fields, or nulls and the line in ``corrupt_column``."""
+    """One row per non-empty line: the declared fields, or nulls and the line in ``corrupt_column``."""
     text = F.col(line)
     parsed, is_object = parse_object(text, schema)
     fields = [F.when(is_object, parsed[f.name]).alias(f.name) for f in schema.fields]
-    return (lines.where(text.isNotNull() & (F.trim(text) != ""))
+    return (lines.where(text.isNotNull() & (text != ""))
             .select(*keep, *fields, F.when(~is_object, text).alias(corrupt_column)))
 
 
@@ -38,7 +45,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType,
 
     Keys match exactly; absent keys and nulls give null; undeclared keys are
     ignored.  A line that is not one JSON object gives null fields and keeps
-    its text in ``corrupt_column``.  Blank lines give no row; every other
+    its text in ``corrupt_column``.  Empty lines give no row; every other
     line gives exactly one row.
     """
     return parse_json_lines(spark.read.text(path), schema, "value", corrupt_column)
