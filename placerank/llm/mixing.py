@@ -30,6 +30,7 @@ ORDERS = (1, 2, 3, None)
 # Counters of each predictor, shared by the contexts whose hashes meet.
 SLOT_BITS = 19
 SLOTS = 1 << SLOT_BITS
+COUNT_BLOCK = 1 << 16
 # Expected tokens in the sample on which the weights are learned, drawn by frequency.
 SAMPLE_TOKENS = 40_000
 # Most frequent words that every task gets: a few megabytes.
@@ -148,9 +149,17 @@ def train(counts: DataFrame, total: int) -> Mixer:
         yield pd.DataFrame({"place": place, "n": sums.ravel()[place]})
 
     known = counts.where("n > 0")
+    def dense(rows: pd.DataFrame) -> pd.DataFrame:
+        own = np.zeros(COUNT_BLOCK, "f4")
+        own[rows["place"] % COUNT_BLOCK] = rows["n"]
+        return pd.DataFrame({"block": rows["block"][:1], "counts": [own.tobytes()]})
+
+    # The driver gets the counts as a few dense blocks, as large for any corpus.
+    blocks = (known.mapInPandas(observe, "place int, n double").groupBy("place").agg(F.sum("n").alias("n"))
+              .withColumn("block", F.floor(F.col("place") / COUNT_BLOCK)).groupBy("block").applyInPandas(dense, "block long, counts binary"))
     sums = np.zeros((len(ORDERS), 2, SLOTS), "f4")
-    seen = known.mapInPandas(observe, "place int, n double").groupBy("place").agg(F.sum("n").cast("float").alias("n")).toPandas()
-    sums.ravel()[seen["place"]] = seen["n"]
+    for row in blocks.toLocalIterator():
+        sums.reshape(-1, COUNT_BLOCK)[row["block"]] = np.frombuffer(row["counts"], "f4")
     mixer = Mixer(sums)
     dice = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / float(1 << 30)
     sample = known.where(dice * total < F.col("n") * SAMPLE_TOKENS).toPandas().sort_values("word")
