@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placerank.llm.text import words
@@ -70,14 +70,14 @@ def _candidates(before: int | None, size: int, longer: int | None):
 def earlier_windows(texts: DataFrame, window: int, first_level: int) -> DataFrame:
     """(doc_id, live): hashes of a document's ``window``-word windows that a document of smaller ``doc_id`` has too."""
     ship(texts.sparkSession)
+    same = Window.partitionBy("gram")
     level, before, size = texts, None, first_level
     while True:
         longer = min(2 * size, window) if size < window else None
         found = level.mapInPandas(_candidates(before, size, longer), "gram long, doc_id long")
-        lowest = found.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-        again = found.join(lowest, "gram")
-        if not longer:
-            again = again.where("doc_id > low")
+        # One shuffle of the hashes serves both to find the repeated ones and to tell their documents.
+        low, high = F.min("doc_id").over(same), F.max("doc_id").over(same)
+        again = found.select("*", low.alias("low"), high.alias("high")).where("doc_id > low" if not longer else "low < high")
         live = again.groupBy("doc_id").agg(F.collect_list("gram").alias("live"))
         if not longer:
             return live
