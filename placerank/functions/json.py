@@ -1,10 +1,26 @@
-"""Telling single JSON objects from other text."""
+"""Telling single JSON objects from other text, and keeping their numbers as written."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A private-use character that marks strings made from numbers.
+_MARK = "\ue000"
+# What lies between two numbers (strings are passed over whole), then a number.
+_NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,\]}]|$)')
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a marked string, which parsers leave as it is."""
+    return F.regexp_replace(text, F.lit(_NUMBER), F.lit(f'$1"{_MARK}$2"'))
+
+
+def unmark_numbers(text: Column) -> Column:
+    """Text taken from marked JSON with its numbers as first written."""
+    return F.regexp_replace(text, F.lit(f'"?{_MARK}([-+.0-9eE]++)"?'), F.lit("$1"))
+
 
 def is_one_object(text: Column) -> Column:
     """True for text that is exactly one JSON object, white space around it allowed; null gives false.

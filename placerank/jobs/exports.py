@@ -128,6 +128,7 @@ def read_ratings(spark: SparkSession, folder: str, target_user: int = 1) -> Data
     for source in ("ratings", "pairs"):
         good, bad = read_ratings_op(spark, f"{out}/{source}")
         bad.write.text(f"{out}/bad_{source}")
+        spark.read.text(f"{out}/bad_{source}").agg(F.count("*").alias("bad_lines")).write.parquet(f"{out}/bad_{source}_count")
         parts.append(good.select(F.lit(source).alias("source"), "user", "item", "rating", "millis"))
     return parts[0].unionByName(parts[1])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placerank.operators.nested import (discover_columns as discover_op, extract_paths as extract_op,
-                                        flat_cells, leaf_paths, object_lines, stringify)
+                                        flat_cells, leaf_paths, object_value, stringify)
 from placerank.session import new_run_dir
 from placerank.sources.csv import write_csv
 from placerank.sources.tables import read_table
@@ -39,21 +39,26 @@ def extract_paths(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_to_csv(spark: SparkSession, lines: DataFrame, out: str) -> tuple[list[str], DataFrame]:
     """Write object lines as a flat CSV with a header of all leaf paths; return (paths, cells).
 
-    Also writes the number of rejected lines (not one JSON object) to ``out/rejected``.
+    Also writes the cells to ``out/cells`` and the number of rejected lines (not one JSON object) to
+    ``out/rejected``.  Without any path there are no columns, and ``out/csv`` holds no records.
     """
     paths = leaf_paths(lines)
-    cells = flat_cells(lines, paths).cache()
-    write_csv(cells.select(*[F.col("cells")[i].alias(p) for i, p in enumerate(paths)]), f"{out}/csv")
-    rejected = lines.join(object_lines(lines).select("line_no"), "line_no", "left_anti")
+    flat_cells(lines, list(paths.values())).write.parquet(f"{out}/cells")
+    cells = spark.read.parquet(f"{out}/cells")
+    if paths:
+        write_csv(cells.select(*[F.col("cells")[i].alias(p) for i, p in enumerate(paths)]), f"{out}/csv")
+    else:
+        spark.createDataFrame([], "value string").write.text(f"{out}/csv")
+    rejected = lines.where(object_value(F.col("line")).isNull())
     rejected.agg(F.count("*").alias("rejected_lines")).write.parquet(f"{out}/rejected")
-    return paths, cells
+    return list(paths), cells
 
 
 def json_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the dump into one CSV; return one row per accepted line and path with its cell."""
     lines = read_table(spark, folder, "dump_lines")
     paths, cells = flatten_to_csv(spark, lines, new_run_dir(spark, "json-to-csv"))
-    names = F.array(*[F.lit(p) for p in paths])
+    names = F.array(*[F.lit(p) for p in paths]).cast("array<string>")
     return cells.select("line_no", F.posexplode("cells").alias("i", "cell")) \
         .select("line_no", F.element_at(names, F.col("i") + 1).alias("path"), "cell")
 

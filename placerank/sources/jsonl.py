@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placerank.functions.json import is_one_object
+from placerank.functions.json import is_one_object, mark_numbers, unmark_numbers
 
 CORRUPT_COLUMN = "corrupt_record"
 
@@ -17,11 +17,12 @@ def parse_object(line: Column, schema: T.StructType) -> tuple[Column, Column]:
     Returns (parsed struct, is_object).  Text that is not exactly one JSON
     object (truncated, an array, a scalar, more text behind it) is not an
     object.  A value that does not fit its field's type gives null there alone.
+    Text fields take numbers as written.
     """
-    text = F.from_json(line, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    text = F.from_json(mark_numbers(line), T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
 
     def typed(field: T.StructField) -> Column:
-        value = text[field.name]
+        value = unmark_numbers(text[field.name])
         if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             return F.from_json(value, field.dataType.simpleString())
         return value.try_cast(field.dataType)

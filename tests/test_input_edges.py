@@ -26,6 +26,12 @@ def test_a_mismatched_value_is_null_alone(spark):
                                                 (None, None, None, '{"stars":1} more')]
 
 
+def test_text_fields_take_numbers_as_written(spark):
+    df = parse_json_lines(spark.createDataFrame([('{"a":4.50,"b":[1e2,"3"],"c":7.0,"d":"say \\"1.0\\", 2"}',)], "value string"),
+                          spark.createDataFrame([], "a string, b string, c double, d string").schema)
+    assert tuple(df.first()) == ("4.50", '[1e2,"3"]', 7.0, 'say "1.0", 2', None)
+
+
 def test_only_decimals_are_numbers(spark):
     cases = {"4.5": 4.5, " -1 ": -1.0, "1e2": 100.0, "36f": None, "4.5d": None, "Infinity": None, "": None, "x": None}
     df = spark.createDataFrame(list(cases.items()), "text string, want double")
