@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placerank.operators.nested import (discover_columns as discover_op, extract_paths as extract_op,
-                                        flat_cells, leaf_paths, object_value, stringify)
+                                        flat_cells, flatten, leaf_paths, object_value, stringify)
 from placerank.session import new_run_dir
 from placerank.sources.csv import write_csv
 from placerank.sources.tables import read_table
@@ -63,6 +63,11 @@ def json_to_csv(spark: SparkSession, folder: str) -> DataFrame:
         .select("line_no", F.element_at(names, F.col("i") + 1).alias("path"), "cell")
 
 
+def flatten_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses with a typed column for every leaf of their nested columns."""
+    return flatten(read_table(spark, folder, "businesses"), "_")
+
+
 def stringify_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Business columns rendered as text cells; null or missing gives ''."""
     return stringify(read_table(spark, folder, "businesses"), CELL_COLUMNS)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from placerank.jobs.businesses import LAS_VEGAS_SEARCH
 from placerank.jobs.reviews import LATEST_SQL, candidate_latest, most_active_user
 from placerank.operators.als import factor_rows, predict_ratings as predict_op, train_als as train_op
 from placerank.operators.blocked import top_items
-from placerank.operators.ranking import top_k_per_group
-from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, latest_ratings
+from placerank.operators.ranking import rescale_scores, top_predictions, top_rated
+from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, candidate_reviews, latest_ratings
+from placerank.operators.similarity import similar_items
 from placerank.operators.search import search_businesses
-from placerank.operators.typed import counting_reviews
 from placerank.plans.personal import recommend_requests, request_history
+from placerank.schemas import ALS_RANK, ALS_REG
+from placerank.session import new_run_dir
 from placerank.sources.tables import read_table
 
 
@@ -54,29 +55,43 @@ def recommend_for_user(spark: SparkSession, folder: str, user_id: str | None = N
                        state: str = LAS_VEGAS_SEARCH["state"], k: int = 5) -> DataFrame:
     """Five restaurants for one user and search: (rank, business_id, name, score, strategy).
 
+    A user who rated one of the search's restaurants gets the best predictions of a factorization of these
+    restaurants' ratings (strategy 'als'), anyone else those with the best listed stars ('stars').
     Without a ``user_id`` the smallest id among the search's reviewers is used.
     """
-    b = read_table(spark, folder, "businesses")
-    r = read_table(spark, folder, "reviews")
+    found = search_businesses(read_table(spark, folder, "businesses"), food, city, state)
+    latest = latest_ratings(candidate_reviews(read_table(spark, folder, "reviews"), found)).persist()
+    known = latest if user_id is None else latest.where(F.col("user_id") == user_id)
+    user_id = known.agg(F.min("user_id")).first()[0]
     if user_id is None:
-        cands = search_businesses(b, food, city, state).select("business_id")
-        first = (counting_reviews(r).join(cands, "business_id", "left_semi")
-                 .agg(F.min("user_id").alias("u")).first())
-        user_id = first["u"] if first and first["u"] is not None else ""
-    schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("user_id", T.StringType()),
-                           T.StructField("food", T.StringType()), T.StructField("city", T.StringType()),
-                           T.StructField("state", T.StringType())])
-    request = spark.createDataFrame([(0, user_id, food, city, state)], schema)
-    return recommend_requests(request, b, r, k).drop("request_id")
+        latest.unpersist()
+        return top_rated(found, k).select("rank", "business_id", "name", F.col("stars").alias("score"),
+                                          F.lit("stars").alias("strategy"))
+    users, items, model = _fit(latest)
+    latest.unpersist()
+    target = users.where(F.col("user_id") == user_id).first()["num"]
+    scored = (predict_op(model, candidate_pairs(target, items, item="num")).join(items.withColumnRenamed("num", "item"), "item")
+              .select("user", "business_id", F.col("score").cast("double").alias("score")))
+    best = rescale_scores(top_predictions(scored, k, user="user"), user="user")
+    return best.join(found.select("business_id", "name"), "business_id").select(
+        "rank", "business_id", "name", "score", F.lit("als").alias("strategy"))
+
+
+def _fit(latest: DataFrame, rank: int = ALS_RANK, reg: float = ALS_REG):
+    """Ids of the users and businesses of latest ratings, and the model fitted to them (none without ratings)."""
+    users, items = assign_user_item_ids(latest)
+    return users, items, train_op(_numbered(latest, users, items).withColumnRenamed("stars", "rating"), rank, reg=reg)
+
+
+def _numbered(latest: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    return (latest.join(users.withColumnRenamed("num", "user"), "user_id")
+            .join(items.withColumnRenamed("num", "item"), "business_id").select("user", "item", "stars"))
 
 
 def _candidate_model(spark: SparkSession, folder: str, food: str, city: str, state: str):
-    latest = candidate_latest(spark, folder, food, city, state)
-    users, items = assign_user_item_ids(latest)
-    ratings = latest.join(users.withColumnRenamed("num", "user"), "user_id") \
-        .join(items.withColumnRenamed("num", "item"), "business_id") \
-        .select("user", "item", F.col("stars").alias("rating"))
-    return latest, users, items, train_op(ratings)
+    latest = candidate_latest(spark, folder, food, city, state).persist()
+    users, items, model = _fit(latest)
+    return latest, users, items, model
 
 
 def train_als(spark: SparkSession, folder: str, food: str = LAS_VEGAS_SEARCH["food"],
@@ -101,49 +116,100 @@ def predict_ratings(spark: SparkSession, folder: str, food: str = LAS_VEGAS_SEAR
 
 def recommend_all_users(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Five businesses for every user from one factorization of all latest ratings."""
-    latest = latest_ratings(read_table(spark, folder, "reviews"))
-    users, items = assign_user_item_ids(latest)
-    users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
-    ratings = latest.join(users, "user_id").join(items, "business_id") \
-        .select("user", "item", F.col("stars").alias("rating"))
-    model = train_op(ratings)
+    latest = latest_ratings(read_table(spark, folder, "reviews")).persist()
+    users, items, model = _fit(latest)
+    latest.unpersist()
     if model is None:
         return spark.createDataFrame([], "user_id string, rank int, business_id string, score double")
     # Every user against every rated business as a blocked product of the factors,
     # best k per user with ties to the smaller id (item numbers follow business ids).
-    everyone = F.lit("all").alias("key")
-    best = top_items(model.userFactors.select(everyone, F.col("id").alias("user"), "features"),
-                     model.itemFactors.select(everyone, F.col("id").alias("item"), "features"), k, key="key")
-    return (best.join(users, "user").join(items, "item")
+    best = top_items(model.userFactors.withColumnRenamed("id", "user"),
+                     model.itemFactors.withColumnRenamed("id", "item"), k, key=None)
+    return (best.join(users.withColumnRenamed("num", "user"), "user").join(items.withColumnRenamed("num", "item"), "item")
             .select("user_id", "rank", "business_id", F.col("score").cast("double").alias("score")))
 
 
-def als_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
-    """Prediction error on each user's latest-dated rating, held out from training: (n, rmse).
+def hold_out_latest(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest ratings to train on, and each user's newest one held out.
 
     Users need at least two latest ratings with known dates; the held-out
-    one has the latest date (ties to the largest business id).  Only pairs
-    whose user and business both remain in training are scored.
+    one has the latest date (ties to the largest business id).
     """
-    latest = latest_ratings(read_table(spark, folder, "reviews"))
     dated = latest.where(F.col("review_date").isNotNull())
     per_user = dated.groupBy("user_id").agg(
         F.count("*").alias("n"),
         F.max(F.struct("review_date", "business_id")).alias("last"))
     held = per_user.where("n >= 2").select("user_id", F.col("last.business_id").alias("business_id"))
-    train = latest.join(held, ["user_id", "business_id"], "left_anti")
+    return (latest.join(held, ["user_id", "business_id"], "left_anti"),
+            latest.join(held, ["user_id", "business_id"], "left_semi"))
+
+
+def _error(model, test: DataFrame) -> tuple[int, float | None]:
+    """Number of the test's ratings and the root mean square of their prediction errors."""
+    squares = F.avg(F.pow(F.col("score") - F.col("stars"), 2))
+    return tuple(predict_op(model, test).agg(F.count("*"), F.sqrt(squares)).first())
+
+
+def als_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction error on each user's latest-dated rating, held out from training: (n, rmse).
+
+    Only pairs whose user and business both remain in training are scored.
+    """
+    latest = latest_ratings(read_table(spark, folder, "reviews")).persist()
+    train, held = hold_out_latest(latest)
+    users, items, model = _fit(train)
+    error = (0, None) if model is None else _error(model, _numbered(held, users, items))
+    latest.unpersist()
+    return spark.createDataFrame([error], "n bigint, rmse double")
+
+
+# Numbers of factors and regularization strengths to choose from, the simplest first.
+FACTOR_GRID = [(rank, reg) for rank in (5, 10) for reg in (0.01, 0.1)]
+
+
+def tune_factorization(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of every setting of the factorization, and which one is chosen.
+
+    The model that serves requests is then fitted to all latest ratings with the chosen setting. Its factors are written
+    under the users' and businesses' own ids, to ``users`` and ``businesses`` in a new folder.
+    """
+    latest = latest_ratings(read_table(spark, folder, "reviews")).persist()
+    train, held = hold_out_latest(latest)
     users, items = assign_user_item_ids(train)
-    users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
-    ratings = train.join(users, "user_id").join(items, "business_id") \
-        .select("user", "item", F.col("stars").alias("rating"))
-    test = latest.join(held, ["user_id", "business_id"], "left_semi") \
-        .join(users, "user_id").join(items, "business_id")
-    model = train_op(ratings)
-    if model is None:
-        return spark.createDataFrame([(0, None)], "n bigint, rmse double")
-    scored = predict_op(model, test.select("user", "item", "stars"))
-    return scored.agg(F.count("*").cast("bigint").alias("n"),
-                      F.sqrt(F.avg(F.pow(F.col("score") - F.col("stars"), 2))).alias("rmse"))
+    ratings = _numbered(train, users, items).withColumnRenamed("stars", "rating").persist()
+    test = _numbered(held, users, items).persist()
+    errors = []
+    for rank, reg in FACTOR_GRID:
+        model = train_op(ratings, rank, reg=reg)
+        errors.append((0, None) if model is None else _error(model, test))
+    best = min(range(len(errors)), key=lambda i: errors[i][1] or 0.0)
+    users, items, model = _fit(latest, *FACTOR_GRID[best])
+    if model is not None:
+        out = new_run_dir(spark, "factors")
+        users.join(model.userFactors.withColumnRenamed("id", "num"), "num").drop("num").write.parquet(f"{out}/users")
+        items.join(model.itemFactors.withColumnRenamed("id", "num"), "num").drop("num").write.parquet(f"{out}/businesses")
+    for table in (latest, ratings, test):
+        table.unpersist()
+    rows = [(*setting, *error, i == best) for i, (setting, error) in enumerate(zip(FACTOR_GRID, errors))]
+    return spark.createDataFrame(rows, "factors int, regularization double, n bigint, rmse double, chosen boolean")
+
+
+def similar_businesses(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For every business the ``k`` others whose reviewers overlap most with its own."""
+    return similar_items(read_table(spark, folder, "reviews"), k)
+
+
+SIMILAR_BUSINESSES_SQL = """
+WITH r AS (SELECT DISTINCT user_id, business_id FROM reviews WHERE stars BETWEEN 1 AND 5 AND business_id IS NOT NULL),
+n AS (SELECT business_id, count(*) AS n FROM r GROUP BY business_id),
+shared AS (SELECT a.business_id, b.business_id AS similar_id, count(*) AS shared
+         FROM r a JOIN r b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY ALL),
+scored AS (SELECT s.*, s.shared / (x.n + y.n - s.shared) AS similarity
+           FROM shared s JOIN n x ON x.business_id = s.business_id JOIN n y ON y.business_id = s.similar_id)
+SELECT business_id, CAST(row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, shared DESC, similar_id)
+                         AS INTEGER) AS rank, similar_id, shared, similarity
+FROM scored QUALIFY rank <= 5
+"""
 
 
 # The number of held-out pairs that als_holdout_error scores (its error itself depends on the fit).

@@ -1,9 +1,9 @@
 """Top-k items per user from factor vectors, without emitting every (user, item) pair as a row.
 
-Users and items are grouped by a partition key (for example a candidate set)
+Users and items are grouped by a partition key (for example a candidate set), if there is one,
 and cut into blocks of bounded size by a hash of their id.  Each user block
-meets each item block of the same key once; a task multiplies the two factor
-matrices and keeps each user's best ``k`` items of that block, so at most
+meets each item block of the same key once, in an equi-join on the item block; the joining task multiplies the two
+factor matrices and keeps each user's best ``k`` items of that block, so at most
 ``k`` rows per user and item block leave the task.  A final per-user top-k
 over those rows is exact: a user's overall best ``k`` are among the best
 ``k`` of every block.  This is the blocked product Spark ML uses to
@@ -13,6 +13,7 @@ recommend for all users, restricted to items of the user's own key.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,17 +29,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USER_BLOCK = 1024
 ITEM_BLOCK = 4096
+# Copies of an item block, so that the user blocks it meets are scored in as many tasks.
+SPREAD = 16
 
 
-def _blocks(df: DataFrame, key: str, id_col: str, size: int, name: str) -> DataFrame:
-    counts = df.groupBy(key).agg(F.ceil(F.count("*") / F.lit(size)).cast("long").alias("_nb"))
-    tagged = df.join(counts, key).withColumn(name, F.pmod(F.xxhash64(id_col), F.col("_nb")))
-    return tagged.drop("_nb")
+def _with_count(df: DataFrame, counted: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
+    """``df`` with the number of blocks of ``size`` rows that ``counted`` has (for each key)."""
+    if not keys:
+        return df.withColumn(name, F.lit(-(-counted.count() // size)).cast("long"))
+    return df.join(counted.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(size)).cast("long").alias(name)), keys)
 
 
-def _score_block(pdf: pd.DataFrame) -> pd.DataFrame:
+def _score_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, row in batch.iterrows():
+            yield _score_block(row)
+
+
+def _score_block(row: pd.Series) -> pd.DataFrame:
     """One user block against one item block: each user's best items of the block."""
-    row = pdf.iloc[0]
     users = np.asarray(row["u_ids"], dtype=np.int64)
     limits = np.asarray(row["u_k"], dtype=np.int64)
     items = np.asarray(row["i_ids"], dtype=np.int64)
@@ -64,27 +73,32 @@ def _score_block(pdf: pd.DataFrame) -> pd.DataFrame:
                          "score": np.concatenate(out_score), "lim": np.concatenate(out_limit)})
 
 
-def top_items(users: DataFrame, items: DataFrame, k: int, key: str = "set_key", user: str = "user",
+def top_items(users: DataFrame, items: DataFrame, k: int, key: str | None = "set_key", user: str = "user",
               item: str = "item", features: str = "features", user_k: str | None = None,
               user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
     """Each user's best ``k`` items of the same ``key`` by dot product: (user, item, score, rank).
 
-    ``users``: (key, user, features); ``items``: (key, item, features).
+    ``users``: (key, user, features); ``items``: (key, item, features).  Without
+    a ``key`` every user is scored against every item.
     Ties go to the smaller item id.  ``user_k`` names an optional per-user
     column that replaces ``k`` (for example ``k`` plus items to skip later).
     """
-    u = users.select(key, F.col(user).cast("long").alias("_u"), F.col(features).alias("_f"),
+    keys = [key] if key else []
+    u = users.select(*keys, F.col(user).cast("long").alias("_u"), F.col(features).alias("_f"),
                      (F.col(user_k) if user_k else F.lit(k)).cast("int").alias("_k"))
-    i = items.select(key, F.col(item).cast("long").alias("_i"), F.col(features).alias("_f"))
-    ub = _blocks(u, key, "_u", user_block, "_ub").groupBy(key, "_ub").agg(
-        F.collect_list(F.struct("_u", "_k", "_f")).alias("_us"))
-    ib = _blocks(i, key, "_i", item_block, "_ib").groupBy(key, "_ib").agg(
-        F.collect_list(F.struct("_i", "_f")).alias("_is"))
-    pairs = ub.join(ib, key).select(
-        key, "_ub", "_ib", F.col("_us._u").alias("u_ids"), F.col("_us._k").alias("u_k"),
+    i = items.select(*keys, F.col(item).cast("long").alias("_i"), F.col(features).alias("_f"))
+    ub = (_with_count(u, u, keys, user_block, "_n").withColumn("_ub", F.pmod(F.xxhash64("_u"), "_n"))
+          .groupBy(*keys, "_ub").agg(F.collect_list(F.struct("_u", "_k", "_f")).alias("_us")))
+    ib = (_with_count(i, i, keys, item_block, "_n").withColumn("_ib", F.pmod(F.xxhash64("_i"), "_n"))
+          .groupBy(*keys, "_ib").agg(F.collect_list(F.struct("_i", "_f")).alias("_is")))
+    # Every user block once for each item block, every item block once for each share of the user blocks.
+    ub = (_with_count(ub, i, keys, item_block, "_n").withColumn("_share", F.pmod("_ub", F.lit(SPREAD)))
+          .withColumn("_ib", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1))))
+    ib = ib.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    pairs = ub.join(ib, [*keys, "_ib", "_share"]).select(
+        F.col("_us._u").alias("u_ids"), F.col("_us._k").alias("u_k"),
         F.col("_us._f").alias("u_feats"), F.col("_is._i").alias("i_ids"), F.col("_is._f").alias("i_feats"))
-    scored = pairs.groupBy(key, "_ub", "_ib").applyInPandas(
-        _score_block, "user long, item long, score float, lim long")
+    scored = pairs.mapInPandas(_score_pairs, "user long, item long, score float, lim long")
     if user_k is None:
         best = top_k_per_group(scored, ["user"], k, [F.col("score").desc(), "item"])
     else:

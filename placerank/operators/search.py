@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placerank.functions.text import (category_text, clean_term, contains_term,
-                                      contains_term_col)
+from placerank.functions.text import category_text, clean_term, contains_term
 from placerank.schemas import RESTAURANT_KIND
 
 
@@ -32,17 +31,6 @@ def search_businesses(businesses: DataFrame, food: str = "", city: str = "", sta
     return businesses.where(search_condition(food, city, state, kind))
 
 
-def request_match_condition(food: Column, city: Column, state: Column,
-                            kind: str = RESTAURANT_KIND, categories: str = "categories",
-                            city_col: str = "city", state_col: str = "state") -> Column:
-    """Search test where the (already cleaned) terms are columns, one search per row."""
-    cats = F.lower(category_text(categories))
-    return (contains_term(cats, clean_term(kind))
-            & contains_term_col(cats, food)
-            & contains_term_col(F.lower(F.col(city_col)), city)
-            & contains_term_col(F.lower(F.col(state_col)), state))
-
-
 def clean_term_col(col: Column | str) -> Column:
     """Column form of :func:`clean_term`: outer blanks removed, lower case, null as ''."""
     c = F.col(col) if isinstance(col, str) else col

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 _COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
            "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "encoding": "UTF-8"}
 
-SURPLUS_COLUMN = "_surplus"
+RECORD_COLUMN = "_record"
 
 
 # Spark compares every field with ``nullValue`` when reading; a value that
@@ -35,14 +35,14 @@ def _reader(spark: SparkSession, schema: T.StructType, header: bool):
 def read_csv_named(spark: SparkSession, path: str, names: list[str], header: bool = False) -> DataFrame:
     """Read CSV under ``names`` (all strings).
 
-    Short records pad with null.  A record with more fields keeps the named
-    ones and gets ``surplus = true``: one extra column is declared to catch
-    any field beyond the named ones.
+    Short records pad with null.  A record with more fields, empty ones
+    included, keeps the named ones and gets ``surplus = true``.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                          + [T.StructField(SURPLUS_COLUMN, T.StringType())])
-    df = _reader(spark, schema, header).csv(path)
-    return df.select(*names, F.col(SURPLUS_COLUMN).isNotNull().alias("surplus"))
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, RECORD_COLUMN]])
+    df = _reader(spark, schema, header).option("columnNameOfCorruptRecord", RECORD_COLUMN).csv(path)
+    # Spark hands over the text of records that have too few or too many fields; commas outside quotes tell which.
+    commas = F.regexp_count(F.regexp_replace(RECORD_COLUMN, '"[^"]*"', ""), F.lit(","))
+    return df.select(*names, F.coalesce(commas >= len(names), F.lit(False)).alias("surplus"))
 
 
 def read_csv_positional(spark: SparkSession, path: str, layout: dict[str, int],
@@ -79,9 +79,10 @@ def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False, mode:
     """Write every field quoted, no header; one part file when ``single_file``.
 
     A single file funnels the whole output through one task, so it is meant
-    for small outputs handed to tools that want one file.
+    for small outputs handed to tools that want one file.  Only the writing
+    runs in that task, not what computes ``df``.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode(mode).options(**_COMMON).option("header", "false")
      .option("quoteAll", "true").csv(path))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The tables the jobs read, one Parquet file or folder each.
 TABLES = ["businesses", "reviews", "tips", "stream_messages", "dump_lines",
-          "user_requests", "geo_requests"]
+          "user_requests", "geo_requests", "busy_geo_requests"]
 
 
 def table_path(folder: str, name: str) -> str:

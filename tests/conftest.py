@@ -5,7 +5,8 @@ import pytest
 
 from placerank.session import build_session
 
-TABLES = ["businesses", "reviews", "tips", "stream_messages", "dump_lines", "user_requests", "geo_requests"]
+TABLES = ["businesses", "reviews", "tips", "stream_messages", "dump_lines", "user_requests", "geo_requests",
+          "busy_geo_requests"]
 
 
 @pytest.fixture(scope="session")

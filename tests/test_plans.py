@@ -25,13 +25,20 @@ def test_no_python_and_no_products(spark, tiny, job):
     assert not [node for node in FORBIDDEN if node in plan]
 
 
-def test_scoring_every_user_pairs_factor_blocks_not_rows(spark, tiny):
-    # Scoring every user against every item is the question itself.  The product is taken
-    # between blocks of up to thousands of factor vectors, each block pair scored in one task
-    # that keeps only the best items per user, never between (user, item) rows.
-    plan = _plan(personal.recommend_all_users(spark, tiny))
-    assert "BatchEvalPython" not in plan and "FlatMapGroupsInPandas" in plan
-    assert "collect_list" in plan
+@pytest.fixture
+def no_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [personal.recommend_all_users, personal.recommend_for_requests], ids=["users", "requests"])
+def test_factor_blocks_are_joined_on_keys_and_scored_where_they_meet(spark, tiny, no_broadcasts, job):
+    # Blocks of thousands of factor vectors meet, never (user, item) rows.
+    plan = _plan(job(spark, tiny))
+    assert not [node for node in FORBIDDEN if node in plan]
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan and "collect_list" in plan
 
 
 def test_radius_reaches_the_scan(spark, tiny):
