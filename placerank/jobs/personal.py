@@ -97,7 +97,8 @@ def _candidate_model(spark: SparkSession, folder: str, food: str, city: str, sta
 def train_als(spark: SparkSession, folder: str, food: str = LAS_VEGAS_SEARCH["food"],
               city: str = LAS_VEGAS_SEARCH["city"], state: str = LAS_VEGAS_SEARCH["state"]) -> DataFrame:
     """Rank-5 factors of the search candidates' latest ratings: (kind, num, features)."""
-    _, _, _, model = _candidate_model(spark, folder, food, city, state)
+    latest, _, _, model = _candidate_model(spark, folder, food, city, state)
+    latest.unpersist()
     if model is None:
         return spark.createDataFrame([], "kind string, num int, features array<float>")
     return factor_rows(model)
@@ -108,6 +109,7 @@ def predict_ratings(spark: SparkSession, folder: str, food: str = LAS_VEGAS_SEAR
     """The most active candidate reviewer's predicted score for every rated candidate."""
     latest, users, items, model = _candidate_model(spark, folder, food, city, state)
     target = most_active_user(latest).join(users, "user_id").first()
+    latest.unpersist()
     if model is None or target is None:
         return spark.createDataFrame([], "user int, item int, score float")
     pairs = candidate_pairs(target["num"], items, item="num")

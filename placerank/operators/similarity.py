@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placerank.operators.ranking import top_k_per_group
 from placerank.operators.ratings import assign_user_item_ids
 from placerank.operators.typed import counting_reviews
+from placerank.session import shared_dir
 
 # Businesses of one user that are paired with the others in one task.
 USER_PART = 1000
@@ -21,7 +22,8 @@ def similar_items(reviews: DataFrame, k: int) -> DataFrame:
     businesses is split into parts, each paired with all of their businesses in a task of its own; pairs are
     counted before they are shuffled.
     """
-    rated = counting_reviews(reviews).select("user_id", "business_id").distinct().persist()
+    shared_dir(reviews.sparkSession)
+    rated = counting_reviews(reviews).select("user_id", "business_id").distinct().checkpoint()
     users, items = assign_user_item_ids(rated)
     items = items.withColumnRenamed("num", "item")
     rated = rated.join(users, "user_id").join(items, "business_id").select(F.col("num").alias("user"), "item")
