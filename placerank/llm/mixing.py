@@ -1,10 +1,14 @@
-"""A language model that mixes hashed-context bit predictors by gated logistic weights.
+"""A language model that mixes bit predictors by gated logistic weights.
 
 Words are spelled bit by bit, each ended by a space; a single line feed ends a text. Predictors count, for a
 bit's context (the last one, two or three letters, or all of the word so far), how often a zero or a one
 followed. Their predictions are combined in the logistic domain with weights that a gate picks by how
 often the whole context was seen, and a last table corrects the result by how it turned out before.
 
+The counts are a table of contexts and the letters that followed, as large as the contexts found. Words are
+dealt into blocks in their order, so that words of one block share most of their contexts, and each block
+gets the counts of its own contexts only.
+
 No context reaches across words, so a word costs the same bits wherever it stands. The model is therefore
 trained on, and applied to, the table of distinct words, and a text's cost is a sum over that table. Its
 most frequent words go to every task; only the others are joined.
@@ -27,12 +31,8 @@ from placerank.session import new_run_dir
 # A text's end among its tokens; no word is empty.
 END = b""
 ORDERS = (1, 2, 3, None)
-# Counters of each predictor, shared by the contexts whose hashes meet.
-SLOT_BITS = 19
-SLOTS = 1 << SLOT_BITS
-COUNT_BLOCK = 1 << 16
-# Expected tokens in the sample on which the weights are learned, drawn by frequency.
-SAMPLE_TOKENS = 40_000
+# Bytes of distinct words that are scored at once.
+BLOCK_BYTES = 1 << 18
 # Most frequent words that every task gets: a few megabytes.
 COMMON_WORDS = 1 << 17
 # So much smoothing that an unseen word still has a share.
@@ -54,71 +54,118 @@ def spelled(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(line, "u1"), token, np.arange(len(line)) - (np.cumsum(sizes) - sizes)[token]
 
 
-def bit_slots(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each bit: its token, its value, its place in the byte so far, and each predictor's slot."""
+def letter_contexts(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte: its token, its value, and each predictor's context as a number that no other predictor uses."""
     line, token, place = spelled(tokens)
-    node = (np.uint64(256) | line.astype("u8"))[:, None] >> np.arange(8, 0, -1, dtype="u8")
     contexts = []
-    for order in ORDERS[:-1]:
+    for i, order in enumerate(ORDERS[:-1]):
         context = np.zeros(len(line), "u8")
         for back in range(1, order + 1):
             before = np.zeros(len(line), "u8")
             before[back:] = line[:-back] if len(line) > back else []
             context = context * np.uint64(257) + np.where(place >= back, before + np.uint64(1), np.uint64(0))
-        contexts.append(context * _FACTOR)
+        contexts.append(context | np.uint64(i << 40))
     whole, here = np.zeros(len(line), "u8"), np.flatnonzero(place == 1)
     while len(here):  # each word's hash grows letter by letter
         whole[here] = (whole[here - 1] + line[here - 1] + np.uint64(1)) * _FACTOR
+        whole[here] ^= whole[here] >> np.uint64(29)
         here = here + 1
         here = here[here < len(line)]
         here = here[place[here] > 0]
-    slots = np.stack([(((c ^ c >> np.uint64(29))[:, None] + node) * _FACTOR >> np.uint64(64 - SLOT_BITS)).ravel() for c in (*contexts, whole)])
-    bits = (line[:, None] >> np.arange(7, -1, -1, dtype="u1") & 1).ravel()
-    return np.repeat(token, 8), bits, node.ravel().astype("i8"), slots.astype("i8")
+    return token, line.astype("i8"), np.stack([*contexts, whole | np.uint64(1 << 63)]).view("i8")
+
+
+def followers(tokens: list[bytes], n: np.ndarray) -> pd.DataFrame:
+    """(context, letter, n): how often each letter followed each context in tokens that occur ``n`` times."""
+    token, letter, contexts = letter_contexts(tokens)
+    rows = pd.DataFrame({"context": contexts.ravel(), "letter": np.tile(letter, len(ORDERS)), "n": np.tile(n[token], len(ORDERS))})
+    return rows.groupby(["context", "letter"], as_index=False, sort=False)["n"].sum()
+
+
+def bit_counts(tokens: list[bytes], counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each bit: its token, its value, its place in the byte so far, and the zeros and ones that each predictor saw.
+
+    ``counts`` (context, letter, n) has each letter of a context once.
+    """
+    token, letter, contexts = letter_contexts(tokens)
+    counts = counts.sort_values(["context", "letter"])
+    known, own = np.unique(counts["context"].to_numpy("i8"), return_inverse=True)
+    keys, sums = own * 256 + counts["letter"].to_numpy("i8"), np.concatenate([[0], np.cumsum(counts["n"].to_numpy("i8"))])
+    place = np.searchsorted(known, contexts)
+    place[np.append(known, 0)[place] != contexts] = len(known)  # where nothing was seen
+    asked, back = np.unique(place * 256 + letter, return_inverse=True)
+
+    low, seen = asked & ~255, np.zeros((len(asked), 8, 2), "f4")
+    below, above = sums[np.searchsorted(keys, low)], sums[np.searchsorted(keys, low + 256)]
+    for i in range(8):  # letters that begin with the same bits are neighbours
+        half = low + (128 >> i)
+        middle, one = sums[np.searchsorted(keys, half)], asked >> 7 - i & 1 == 1
+        seen[:, i, 0], seen[:, i, 1] = middle - below, above - middle
+        low, below, above = np.where(one, half, low), np.where(one, middle, below), np.where(one, above, middle)
+    seen = seen[back.reshape(contexts.shape)].transpose(1, 2, 3, 0).reshape(-1, 2, len(ORDERS))
+    bits = (letter[:, None] >> np.arange(7, -1, -1) & 1).ravel()
+    return np.repeat(token, 8), bits, ((256 | letter)[:, None] >> np.arange(8, 0, -1)).ravel(), seen
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
+def _inputs(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The predictions in the logistic domain, and the gate."""
+    gate = np.minimum(np.log2(1 + seen[:, :, -1].sum(axis=1)), _GATES - 1).astype("i8")
+    return np.log((seen[:, 1] + 0.02) / (seen[:, 0] + 0.02)), gate
+
+
 class Mixer:
-    """Predicts bits from ``counts``: zeros and ones seen, by predictor and slot."""
+    """Predicts bits from the zeros and ones that the predictors saw.
+
+    What one block of words teaches is an array of sums; ``Mixer`` takes the total over all blocks.
+    """
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.weights = np.full((_GATES, len(ORDERS)), 1 / len(ORDERS))
-        self.turned_out = np.stack([np.linspace(0, 1, _STEPS + 1)] * 256) * 20  # ones among 20 at each step and place
-        self.seen = np.full((256, _STEPS + 1), 20.0)
+    # For each gate the certainty of its weights and their product with it; then ones and all at each place and step.
+    _SHAPES = ((_GATES, len(ORDERS), len(ORDERS)), (_GATES, len(ORDERS)), (256, _STEPS + 1), (256, _STEPS + 1))
 
-    def inputs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        zeros, ones = (np.stack([self.counts[i, bit][s] for i, s in enumerate(slots)], axis=1) for bit in (0, 1))
-        gate = np.minimum(np.log2(1 + zeros[:, -1] + ones[:, -1]), _GATES - 1).astype("i8")
-        return np.log((ones + 0.02) / (zeros + 0.02)), gate
+    def __init__(self, lessons: np.ndarray | None = None):
+        sizes = [int(np.prod(s)) for s in self._SHAPES]
+        lessons = np.zeros(sum(sizes)) if lessons is None else lessons
+        certainty, pull, ones, seen = (part.reshape(s) for part, s in zip(np.split(lessons, np.cumsum(sizes)[:-1]), self._SHAPES))
+        prior = np.eye(len(ORDERS))
+        self.weights = np.linalg.solve(certainty + prior, (pull + 1 / len(ORDERS))[:, :, None])[:, :, 0]
+        self.turned_out = (np.linspace(0, 1, _STEPS + 1) * 20 + ones) / (seen + 20)
 
-    def mix(self, slots: np.ndarray, node: np.ndarray) -> np.ndarray:
+    def mix(self, seen: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The probability of a one."""
-        x, gate = self.inputs(slots)
+        x, gate = _inputs(seen)
         p = _squash((x * self.weights[gate]).sum(axis=1))
-        step = np.rint(p * _STEPS).astype("i8")
-        return np.clip((p + self.turned_out[node, step] / self.seen[node, step]) / 2, 1e-5, 1 - 1e-5)
-
-    def learn(self, tokens: list[bytes], rate: float = 0.02) -> None:
-        """Refine the weights bit by bit, in small batches in the order of the tokens."""
-        for at in range(0, len(tokens), 50):
-            _, bits, node, slots = bit_slots(tokens[at:at + 50])
-            x, gate = self.inputs(slots)
-            p = _squash((x * self.weights[gate]).sum(axis=1))
-            change = np.zeros_like(self.weights)
-            np.add.at(change, gate, (bits - p)[:, None] * x)
-            self.weights += rate * change / np.maximum(1, np.bincount(gate, minlength=_GATES))[:, None]
-            step = np.rint(p * _STEPS).astype("i8")
-            np.add.at(self.turned_out, (node, step), bits)
-            np.add.at(self.seen, (node, step), 1)
-
-    def cost(self, tokens: list[bytes]) -> np.ndarray:
+        return np.clip((p + self.turned_out[node, np.rint(p * _STEPS).astype("i8")]) / 2, 1e-5, 1 - 1e-5)
+
+    @classmethod
+    def lessons(cls, tokens: list[bytes], n: np.ndarray, counts: pd.DataFrame) -> np.ndarray:
+        """What tokens that occur ``n`` times teach, each predicted from all other occurrences."""
+        token, bits, node, seen = bit_counts(tokens, counts)
+        seen[np.arange(len(bits)), bits] -= 1
+        (x, gate), n = _inputs(seen), n[token].astype("f8")
+        certainty, pull = np.zeros(cls._SHAPES[0]), np.zeros(cls._SHAPES[1])
+        p = np.zeros(len(bits))
+        for g in np.unique(gate):
+            at = np.flatnonzero(gate == g)
+            own, times, bit, w = x[at].astype("f8"), n[at], bits[at], np.full(len(ORDERS), 1 / len(ORDERS))
+            for _ in range(8):  # Newton's method
+                q = _squash(own @ w)
+                sure = (own * (times * q * (1 - q))[:, None]).T @ own
+                step = np.linalg.solve(sure + np.eye(len(w)), own.T @ (times * (bit - q)) - (w - 1 / len(w)))
+                w = w + step / max(1, np.abs(step).max())
+                if np.abs(step).max() < 1e-3:
+                    break
+            certainty[g], pull[g], p[at] = sure, sure @ w, _squash(own @ w)
+        place = node * (_STEPS + 1) + np.rint(p * _STEPS).astype("i8")
+        return np.concatenate([certainty.ravel(), pull.ravel(), *(np.bincount(place, k, 256 * (_STEPS + 1)) for k in (n * bits, n))])
+
+    def cost(self, tokens: list[bytes], counts: pd.DataFrame) -> np.ndarray:
         """The log10 probability of each token."""
-        token, bits, node, slots = bit_slots(tokens)
-        p = self.mix(slots, node)
+        token, bits, node, seen = bit_counts(tokens, counts)
+        p = self.mix(seen, node)
         return np.bincount(token, np.log10(np.where(bits == 1, p, 1 - p)), len(tokens))
 
 
@@ -134,39 +181,38 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(counts: DataFrame, total: int) -> Mixer:
-    """Fit the predictors on all words of ``counts`` and the weights on a sample of about ``SAMPLE_TOKENS``."""
-    def observe(batches):
-        sums = np.zeros((len(ORDERS), 2, SLOTS))
-        for batch in batches:
-            for at in range(0, len(batch), 5_000):
-                part = batch[at:at + 5_000]
-                token, bits, _, slots = bit_slots(part["word"].tolist())
-                n = part["n"].to_numpy()[token]
-                for i, own in enumerate(slots):
-                    sums[i] += np.bincount(bits * np.int64(SLOTS) + own, n, 2 * SLOTS).reshape(2, SLOTS)
-        place = np.flatnonzero(sums)
-        yield pd.DataFrame({"place": place, "n": sums.ravel()[place]})
-
-    known = counts.where("n > 0")
-    def dense(rows: pd.DataFrame) -> pd.DataFrame:
-        own = np.zeros(COUNT_BLOCK, "f4")
-        own[rows["place"] % COUNT_BLOCK] = rows["n"]
-        return pd.DataFrame({"block": rows["block"][:1], "counts": [own.tobytes()]})
-
-    # The driver gets the counts as a few dense blocks, as large for any corpus.
-    blocks = (known.mapInPandas(observe, "place int, n double").groupBy("place").agg(F.sum("n").alias("n"))
-              .withColumn("block", F.floor(F.col("place") / COUNT_BLOCK)).groupBy("block").applyInPandas(dense, "block long, counts binary"))
-    sums = np.zeros((len(ORDERS), 2, SLOTS), "f4")
-    for row in blocks.toLocalIterator():
-        sums.reshape(-1, COUNT_BLOCK)[row["block"]] = np.frombuffer(row["counts"], "f4")
+def word_costs(counts: DataFrame) -> DataFrame:
+    """``counts`` (word, n) with ``cost``, each word's log10 probability by a model of the words with ``n`` above 0."""
+    spark = counts.sparkSession
+    size = counts.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
+    (counts.repartitionByRange(size // BLOCK_BYTES + 1, "word").withColumn("block", F.spark_partition_id())
+     .write.parquet(path := new_run_dir(spark, "blocks")))
+    blocks = spark.read.parquet(path)
+
+    def observe(words: pd.DataFrame) -> pd.DataFrame:
+        return followers(words["word"].tolist(), words["n"].to_numpy()).assign(block=words["block"].iloc[0])
+
+    # Words without occurrences ask for their contexts too.
+    blocks.groupBy("block").applyInPandas(observe, "block int, context long, letter short, n long").write.parquet(path := new_run_dir(spark, "followers"))
+    found = spark.read.parquet(path)
+    total = found.groupBy("context", "letter").agg(F.sum("n").alias("n")).where("n > 0")
+    found.select("block", "context").distinct().join(total, "context").write.parquet(path := new_run_dir(spark, "contexts"))
+    both = blocks.groupBy("block").cogroup(spark.read.parquet(path).groupBy("block"))
+
+    def learn(words: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        words = words[words["n"] > 0]
+        lessons = Mixer.lessons(words["word"].tolist(), words["n"].to_numpy(), counts) if len(words) else np.zeros(0)
+        return pd.DataFrame({"place": np.flatnonzero(lessons), "value": lessons[lessons != 0]})
+
+    lessons = both.applyInPandas(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    sums = np.zeros(sum(int(np.prod(s)) for s in Mixer._SHAPES))
+    sums[lessons["place"].to_numpy("i8")] = lessons["value"]
     mixer = Mixer(sums)
-    dice = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(dice * total < F.col("n") * SAMPLE_TOKENS).toPandas().sort_values("word")
-    times = np.maximum(1, np.rint(sample["n"] * SAMPLE_TOKENS / max(total, 1))).astype("i8")
-    tokens = np.repeat(sample["word"].to_numpy(), np.minimum(times, SAMPLE_TOKENS))
-    mixer.learn(np.random.default_rng(0).permutation(tokens).tolist())
-    return mixer
+
+    def rate(words: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        return words[["word", "n"]].assign(cost=mixer.cost(words["word"].tolist(), counts))
+
+    return both.applyInPandas(rate, "word binary, n long, cost double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -182,16 +228,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     word_counts(docs.select("text", F.coalesce("learn", F.lit(False)).alias("learn"))).write.parquet(path := new_run_dir(spark, "words"))
     counts = spark.read.parquet(path)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    mixer = spark.sparkContext.broadcast(train(counts, total))
     below = log10(total + ADD * (distinct + 1)) if total else None
 
-    def rate(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 5_000):
-                part = batch[at:at + 5_000]
-                yield part.assign(cost=mixer.value.cost(part["word"].tolist()))
-
-    counts.mapInPandas(rate, "word binary, n long, cost double").write.parquet(path := new_run_dir(spark, "costs"))
+    word_costs(counts).write.parquet(path := new_run_dir(spark, "costs"))
     costs = spark.read.parquet(path)
     top = costs.orderBy(F.desc("n"), "word").where(F.octet_length("word") <= 32).limit(COMMON_WORDS).toPandas()
     common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"])}, top["n"].to_numpy(), top["cost"].to_numpy()))
