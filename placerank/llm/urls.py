@@ -8,6 +8,7 @@ and its parent domain count as linked, since one owner runs both.
 from __future__ import annotations
 
 import string
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +53,7 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("n").alias("n")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int, damping: float) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, rounds: int | None, damping: float, tolerance: float = 1e-6) -> DataFrame:
     """(kind, host, mass): PageRank personalised to ``seeds`` (kind, host, mass), along ``links`` for kind
     trust and against them for distrust.
     """
@@ -64,16 +65,23 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int, damping: float) -
     out = ways.groupBy("kind", "host").agg(F.sum("n").alias("all"))
     ways = ways.join(out, ["kind", "host"]).select("kind", "host", "to", (damping * F.col("n") / F.col("all")).alias("share"))
     ways, seeds = ways.checkpoint(), seeds.checkpoint()
-    back, ranks = seeds.withColumn("mass", (1 - damping) * F.col("mass")), seeds
-    for i in range(1, rounds + 1):
+    back, ranks, before = seeds.withColumn("mass", (1 - damping) * F.col("mass")), seeds, seeds
+    # Without a number of rounds, until no host is newly reached and the masses stay the same.
+    for i in count(1) if rounds is None else range(1, rounds + 1):
         moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
         ranks = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
         if i % 4 == 0:
             ranks = ranks.checkpoint()
+            if rounds is None:
+                both = ranks.join(before.withColumnRenamed("mass", "old"), ["kind", "host"], "left")
+                change, reached = both.agg(F.sum(F.abs(F.col("mass") - F.coalesce("old", F.lit(0.0)))), F.count_if(F.col("old").isNull())).first()
+                if not reached and (change or 0) <= tolerance:
+                    break
+                before = ranks
     return ranks
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], rounds: int = 8, damping: float = 0.85, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], rounds: int | None = None, damping: float = 0.85, threshold: float = 0.5) -> DataFrame:
     """(page_id, host, path, rule, verdict, distrust) of every page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; repeated rows stay, other columns are ignored. Host and
