@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placerank.llm import bpe, mixing, packing, quality, sharding, simhash, substrings, token_counts, urls, vectors
+from placerank.llm import (bpe, mixing, packing, prefixes, quality, ranked, sharding, simhash, substrings, token_counts,
+                           toxicity, urls, vectors)
+from placerank.session import new_run_dir
 from placerank.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
@@ -14,6 +16,8 @@ REPEAT_WORDS = 20
 SHINGLE_WORDS, MAX_BITS = 4, 4
 SHARDS = 8
 NEAR_COSINE = 0.95
+TOXIC = 0.3
+BEST_DOCUMENTS = 10
 URL_RULES = [
     urls.Rule("com", "/", allow=True),
     urls.Rule("example.com", "/en/", allow=False),
@@ -91,3 +95,25 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scores = mixing.score_texts(read_table(spark, tables_dir, "documents").withColumn("learn", ~held_out))
     return scores.withColumn("held_out", held_out)
+
+
+def conversation_openings(conversations: DataFrame) -> DataFrame:
+    """The tree of openings that ``conversations`` (conv_id, turns) share, with a digest of the ids that end at each."""
+    tree = prefixes.prefix_tree(conversations)
+    return tree.nodes.join(prefixes.joined_ids(tree.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        sha256(F.coalesce("ids", F.lit(""))).alias("ends_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, and its toxic sentences, by a model that never saw a quarter of the labels."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model, TOXIC).alias("found")).select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC).cast("int").alias("predicted"), "found.sentences")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that fit each benchmark item best."""
+    ranked.write_index(read_table(spark, tables_dir, "documents"), path := new_run_dir(spark, "index"))
+    return ranked.search(spark.read.parquet(path), read_table(spark, tables_dir, "benchmark"), BEST_DOCUMENTS)
