@@ -11,15 +11,16 @@ DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\
 
 
 def parse_double(text: Column | str) -> Column:
-    """Text to double; 'NaN' gives NaN, empty or unparseable text gives null."""
+    """Text to double; 'NaN' gives NaN, empty or unparseable text and numbers beyond all doubles give null."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+    number = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+    return F.when(F.isnan(number) | (F.abs(number) < float("inf")), number)
 
 
-def parse_long(text: Column | str) -> Column:
-    """Text to bigint; empty or unparseable text gives null."""
+def parse_long(text: Column | str, kind: str = "bigint") -> Column:
+    """Text of digits to a whole number of type ``kind``; any other text and numbers beyond it give null."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(F.trim(col) != "", col.try_cast("bigint"))
+    return F.when(col.rlike(r"^\s*[+-]?[0-9]+\s*$"), col.try_cast(kind))
 
 
 def valid_stars(stars: Column | str) -> Column:

@@ -1,9 +1,8 @@
-"""A store that keeps the latest record of every business of a message stream.
+"""The latest record of every business of a message stream.
 
-Businesses are dealt into buckets by the hash of their id.  A batch writes the buckets it touches
-anew, under its own number, from their last state and its messages; a bucket's newest number is its current
-state.  Merging by message position gives the same rows in any order, and a batch that is repeated
-after a failure starts from the same state and writes the same folder again.
+Structured Streaming keeps each business's latest message in its state, so a late or repeated message changes
+nothing. Every micro-batch appends the businesses that it touched, as they then stand, to a store; reading
+takes the latest row of each, so a batch that is written twice after a failure does no harm.
 """
 
 from __future__ import annotations
@@ -18,9 +17,7 @@ from placerank.sources.tables import is_directory
 FIELDS = ["business_id", "name", "full_address", "city", "state", "categories", "stars", "review_count",
           "latitude", "longitude"]
 POSITION = ["msg_ts", "msg_partition", "msg_offset"]
-BUCKETS = 64
-_STORED = ", ".join([*(f"{f} string" for f in FIELDS), "msg_ts timestamp", "msg_partition int", "msg_offset bigint",
-                     "batch int", "bucket int"])
+_STORED = ", ".join([*(f"{f} string" for f in FIELDS), "msg_ts timestamp", "msg_partition int", "msg_offset bigint"])
 
 
 def latest_listings(rows: DataFrame) -> DataFrame:
@@ -37,39 +34,23 @@ def message_listings(messages: DataFrame, value: str = "value") -> DataFrame:
     return rows.where("business_id <> ''")
 
 
-def _current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """All buckets' rows in their newest state, or in that before batch ``before``."""
-    rows = spark.read.schema(_STORED).parquet(path)
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
-    # One row for each bucket, from folder names alone.
-    newest = rows.groupBy("bucket").agg(F.max("batch").alias("batch"))
-    return rows.join(F.broadcast(newest), ["bucket", "batch"]).drop("batch")
-
-
-def merge_listings(batch: DataFrame, number: int, path: str, buckets: int = BUCKETS) -> None:
-    """Bring the store at ``path`` up to date with a batch of messages."""
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64("business_id"), F.lit(buckets)).cast("int")
-    new = latest_listings(message_listings(batch)).withColumn("bucket", bucket).persist()
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    if touched:
-        rows = new
-        if number and is_directory(spark, path):
-            rows = new.unionByName(_current(spark, path, number).where(F.col("bucket").isin(touched)))
-        (latest_listings(rows).withColumn("bucket", bucket).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch={number}"))
-    new.unpersist()
-
-
 def follow_listings(messages: DataFrame, path: str, checkpoint: str, trigger: str = "10 seconds") -> StreamingQuery:
-    """Keep the store at ``path`` up to date with a stream of messages."""
-    return (messages.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
-            .foreachBatch(lambda batch, number: merge_listings(batch, number, path)).start())
+    """Keep the store at ``path`` up to date with a stream of messages.
+
+    The state holds one record for each business and lives in ``checkpoint``.
+    """
+    return (latest_listings(message_listings(messages)).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
+            .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(path)).start())
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
     """The current record of every business, with the time of its message; none if there has been no message."""
     if not is_directory(spark, path):
         return spark.createDataFrame([], ", ".join(f"{f} string" for f in FIELDS) + ", msg_ts timestamp")
-    return _current(spark, path).select(*FIELDS, "msg_ts")
+    return latest_listings(spark.read.schema(_STORED).parquet(path)).select(*FIELDS, "msg_ts")
+
+
+def compact_listings(spark: SparkSession, path: str, to: str) -> None:
+    """Write the current records of the store at ``path`` as a new store, without those that were replaced."""
+    latest_listings(spark.read.schema(_STORED).parquet(path)).write.parquet(to)

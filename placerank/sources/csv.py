@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placerank.functions.numbers import parse_double, parse_long
+
 _COMMON = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
            "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "encoding": "UTF-8"}
 
@@ -42,7 +44,9 @@ def read_csv_named(spark: SparkSession, path: str, names: list[str], header: boo
     df = _reader(spark, schema, header).option("columnNameOfCorruptRecord", RECORD_COLUMN).csv(path)
     # Spark hands over the text of records that have too few or too many fields; commas outside quotes tell which.
     commas = F.regexp_count(F.regexp_replace(RECORD_COLUMN, '"[^"]*"', ""), F.lit(","))
-    return df.select(*names, F.coalesce(commas >= len(names), F.lit(False)).alias("surplus"))
+    # Spark refuses to read that text alone; a look at a named column, always true, lets any filter or count use ``surplus``.
+    named = F.coalesce(F.length(names[0]), F.lit(0)) >= 0
+    return df.select(*names, (F.coalesce(commas >= len(names), F.lit(False)) & named).alias("surplus"))
 
 
 def read_csv_positional(spark: SparkSession, path: str, layout: dict[str, int],
@@ -51,7 +55,7 @@ def read_csv_positional(spark: SparkSession, path: str, layout: dict[str, int],
     """Read headerless CSV and project columns by zero-based position.
 
     ``layout`` maps a column name to its position; ``types`` gives target
-    types for some of them (text that does not parse becomes null).  Only
+    types for some of them (``double`` or a whole-number type; text that is no plain number becomes null).  Only
     positions up to the largest one in the layout are declared, and the
     reader parses only the projected ones.
     """
@@ -64,7 +68,7 @@ def read_csv_positional(spark: SparkSession, path: str, layout: dict[str, int],
         if name in trim:
             c = F.trim(c)
         if types and name in types:
-            c = F.when(F.trim(c) != "", c.try_cast(types[name]))
+            c = parse_double(c) if types[name] == "double" else parse_long(c, types[name])
         cols.append(c.alias(name))
     return df.select(*cols)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placerank.functions.numbers import parse_double, parse_long
+
 SEPARATOR = "::"
 
 
@@ -45,11 +47,9 @@ def parse_rating_lines(lines: DataFrame, line: str = "value") -> tuple[DataFrame
     """
     parts = F.split(F.col(line), SEPARATOR)
     n = F.size(parts)
-    user = F.when(F.trim(parts[0]) != "", parts[0].try_cast("int"))
-    item = F.when(F.trim(parts[1]) != "", parts[1].try_cast("int"))
-    rating = F.when(F.trim(parts[2]) != "", parts[2].try_cast("double"))
-    millis_text = F.when(n == 4, F.element_at(parts, 4))
-    millis = F.when(F.trim(millis_text) != "", millis_text.try_cast("bigint"))
+    user, item, rating = parse_long(F.get(parts, F.lit(0)), "int"), parse_long(F.get(parts, F.lit(1)), "int"), parse_double(F.get(parts, F.lit(2)))
+    millis_text = F.get(parts, F.lit(3))
+    millis = parse_long(millis_text)
     ok = ((n == 3) | (n == 4)) & user.isNotNull() & item.isNotNull() & rating.isNotNull() \
         & (millis_text.isNull() | (F.trim(millis_text) == "") | millis.isNotNull())
     parsed = lines.select("*", ok.alias("_ok"), user.alias("user"), item.alias("item"),

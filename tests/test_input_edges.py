@@ -7,7 +7,9 @@ from placerank.functions.numbers import parse_double
 from placerank.operators.nearby import nearby_for_origins
 from placerank.operators.nested import discover_columns
 from placerank.operators.typed import typed_tips
+from placerank.sources.csv import read_csv_named, read_csv_positional
 from placerank.sources.jsonl import parse_json_lines
+from placerank.sources.ratings import parse_rating_lines
 from placerank.streaming.topic import Topic, publish_records
 
 
@@ -33,11 +35,27 @@ def test_text_fields_take_numbers_as_written(spark):
 
 
 def test_only_decimals_are_numbers(spark):
-    cases = {"4.5": 4.5, " -1 ": -1.0, "1e2": 100.0, "36f": None, "4.5d": None, "Infinity": None, "": None, "x": None}
+    cases = {"4.5": 4.5, " -1 ": -1.0, "1e2": 100.0, "36f": None, "4.5d": None, "Infinity": None, "1e999": None, "NaN": float("nan"), "": None, "x": None}
     df = spark.createDataFrame(list(cases.items()), "text string, want double")
     assert df.where(~parse_double("text").eqNullSafe(F.col("want"))).collect() == []
 
 
+def test_rating_lines_and_csv_fields_take_only_plain_numbers(spark, tmp_path):
+    lines = ["1::2::4.5::7", "1::2::0", "1::2::4.5d", "1::2::Infinity", "1::2::1e999", "1::2.0::4", "1::2::4::7L", "1::2", ""]
+    good, bad = parse_rating_lines(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [tuple(r) for r in good.collect()] == [(1, 2, 4.5, 7), (1, 2, 0.0, None)] and bad.count() == 7
+    (tmp_path / "a.csv").write_text("4.5d,12\n4.5,1.0\nInfinity,7L\n-1e2,\n")
+    rows = read_csv_positional(spark, str(tmp_path / "a.csv"), {"stars": 0, "n": 1}, {"stars": "double", "n": "bigint"})
+    assert [tuple(r) for r in rows.collect()] == [(None, 12), (4.5, None), (None, None), (-100.0, None)]
+
+
+def test_surplus_fields_can_be_filtered_and_counted_alone(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n"x,y",b,c\na\n"a\nb",,\n,\n')
+    rows = read_csv_named(spark, str(tmp_path / "a.csv"), ["first", "second"])
+    assert (rows.where("surplus").count(), rows.where("not surplus").count(), rows.count()) == (2, 3, 5)
+    assert rows.groupBy("surplus").count().count() == 2
+
+
 def test_all_white_space_is_trimmed(spark):
     row = typed_tips(spark.createDataFrame([("\tu ", " t ", "b\n", 1, "\t2015-01-02\r")],
                                            "user_id string, text string, business_id string, likes long, date string")).first()
