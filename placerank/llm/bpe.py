@@ -12,21 +12,26 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from placerank.llm.workers import pandas_udf
+from placerank.llm.workers import ship
 
 # The published pattern by which byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct words a task remembers (about 200 MB) before it starts its table afresh.
 TABLE_WORDS = 1_000_000
 
+# Texts that are encoded and decoded together, so that a batch of long ones stays small.
+TEXTS = 256
+
+# The pattern takes a run of blanks as one piece, but for the last before a letter; on very long runs its engine gives up.
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 _AFTER_BLANK = re.compile(r" (?<=\s )")
 _CUT = re.compile(r"(?<=\S) ")
 
@@ -74,10 +79,18 @@ class WordTable(dict):
 
     def __init__(self, path: str):
         pieces, special = load(path)
+        self.special = tuple(special)
         self.coder = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=pieces, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        return array("I", self.coder.encode(text, allowed_special="all")).tobytes()
+        ids, done = array("I"), 0
+        for run in _BLANKS.finditer(text):
+            last = run.end() == len(text) or text.startswith(self.special, run.end())
+            ids.extend(self.coder.encode(text[done:run.start()], allowed_special="all"))
+            done = run.end() if last else run.end() - 1
+            ids.extend(self.coder._encode_single_piece(text[run.start():done]))
+        ids.extend(self.coder.encode(text[done:], allowed_special="all"))
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= TABLE_WORDS:
@@ -96,30 +109,40 @@ def word_table(path: str) -> WordTable:
     return WordTable(path)
 
 
-def encode(text: Column, path: str) -> Column:
-    """Ids (array of int) of a text, special strings in it taken as special tokens; null gives none."""
-    @pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        table = word_table(path)
-        return pd.Series([np.frombuffer(table.encode(t), "<i4") for t in texts], dtype=object)
-    return ids(text)
-
-
 @lru_cache(maxsize=4)
 def _pieces_by_id(path: str) -> dict[int, bytes]:
     pieces, special = load(path)
     return {i: p for p, i in pieces.items()} | {i: s.encode() for s, i in special.items()}
 
 
-def decode(ids: Column, path: str) -> Column:
-    """The text that ids stand for, special tokens included; null gives an empty text.
+def decode(ids: Iterable[int], path: str) -> str:
+    """The text that ids stand for, special tokens included.
 
     Every id is looked up in the id-to-piece table. Ids outside the vocabulary are skipped,
     bytes that form no character become the replacement character.
     """
-    @pandas_udf("string")
-    def text(lists: pd.Series) -> pd.Series:
-        pieces = _pieces_by_id(path)
-        return pd.Series([b"" if x is None else b"".join([pieces.get(i, b"") for i in x.tolist()]) for x in lists],
-                         dtype=object).map(lambda b: b.decode("utf-8", "replace"))
-    return text(ids)
+    pieces = _pieces_by_id(path)
+    return b"".join([pieces.get(i, b"") for i in ids]).decode("utf-8", "replace")
+
+
+def round_trip(docs: DataFrame, path: str) -> DataFrame:
+    """(doc_id, ids, decoded): the token ids of each text of ``docs`` (doc_id, text) and the text they decode to.
+
+    Special strings in a text are taken as special tokens. A null text has no ids and decodes to an empty one. Other
+    columns are ignored.
+    """
+    ship(docs.sparkSession)
+
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(path)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                coded = [np.frombuffer(table.encode(t.as_py()), "<i4") for t in part["text"]]
+                ends = np.cumsum([0, *map(len, coded)]).astype("i4")
+                texts = pa.array([decode(ids.tolist(), path) for ids in coded], pa.string())
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, texts], names=["doc_id", "ids", "decoded"])
+
+    docs = docs.select("doc_id", "text")
+    return docs.mapInArrow(recode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")

@@ -71,11 +71,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    path = bpe.default_tokenizer()
-    coded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-                        sha256(bpe.decode(F.col("ids"), path)).alias("decoded_sha256"))
+    return bpe.round_trip(read_table(spark, tables_dir, "documents"), bpe.default_tokenizer()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

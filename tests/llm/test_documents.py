@@ -43,10 +43,16 @@ def test_encoding_and_decoding(spark, tables, documents, ids):
     assert texts == {i: t or "" for i, t in documents.items()}
 
 
-def test_decoding_odd_ids(spark):
-    df = spark.createDataFrame([([],), (None,), ([50256, 64, 99999999],), ([178],)], "ids array<int>")
-    found = [r[0] for r in df.select(bpe.decode(F.col("ids"), bpe.default_tokenizer())).collect()]
-    assert found == ["", "", "<|endoftext|>a", "�"]
+def test_decoding_odd_ids():
+    found = [bpe.decode(ids, bpe.default_tokenizer()) for ids in ([], [50256, 64, 99999999], [178])]
+    assert found == ["", "<|endoftext|>a", "\ufffd"]
+
+
+def test_very_long_blank_runs():
+    table = bpe.WordTable(bpe.default_tokenizer())
+    runs = [" " * 2_000_000, "\n" * 2_000_000, "\n \t\u3000" * 9000]
+    texts = dict(enumerate(t for run in runs for t in (run, f"a{run}b", f"{run}<|endoftext|>{run}\n", f"a {run}7 {run}")))
+    assert {i: np.frombuffer(table.encode(t), "<u4").tolist() for i, t in texts.items()} == expected.tokens(texts)
 
 
 @pytest.mark.parametrize("window, first_level", [(20, None), (20, 5), (7, 2), (2, None)])
