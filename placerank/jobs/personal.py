@@ -10,10 +10,10 @@ from placerank.jobs.reviews import LATEST_SQL, candidate_latest, most_active_use
 from placerank.operators.als import factor_rows, predict_ratings as predict_op, train_als as train_op
 from placerank.operators.blocked import top_items
 from placerank.operators.ranking import rescale_scores, top_predictions, top_rated
-from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, candidate_reviews, latest_ratings
+from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, candidate_reviews, hold_out_latest, latest_ratings
 from placerank.operators.similarity import similar_items
 from placerank.operators.search import search_businesses
-from placerank.plans.personal import recommend_requests, request_history
+from placerank.plans.personal import holdout_errors, recommend_requests, request_history
 from placerank.schemas import ALS_RANK, ALS_REG
 from placerank.session import new_run_dir
 from placerank.sources.tables import read_table
@@ -25,6 +25,34 @@ def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "businesses"), read_table(spark, folder, "reviews"))
 
 
+def recommend_for_requests_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error behind every warm request: of a model of its candidates alone and of the joint one that answers it."""
+    return holdout_errors(read_table(spark, folder, "user_requests"),
+                          read_table(spark, folder, "businesses"), read_table(spark, folder, "reviews"))
+
+
+# Training and scored held-out ratings behind every warm request (the errors depend on the fits).
+HOLDOUT_COUNTS_SQL = f"""
+WITH latest AS ({LATEST_SQL}),
+members AS (
+  SELECT q.request_id, q.user_id AS asker, b.business_id FROM user_requests q JOIN businesses b
+    ON contains(lower(array_to_string(b.categories, ';')), 'restaurant')
+   AND contains(lower(array_to_string(b.categories, ';')), lower(trim(q.food)))
+   AND contains(lower(b.city), lower(trim(q.city))) AND contains(lower(b.state), lower(trim(q.state)))),
+rated AS (SELECT m.request_id, m.asker, l.* FROM members m JOIN latest l USING (business_id)),
+warm AS (SELECT * FROM rated WHERE request_id IN (SELECT request_id FROM rated WHERE asker = user_id)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id, user_id ORDER BY review_date DESC NULLS LAST, business_id DESC) AS pos,
+         count(review_date) OVER (PARTITION BY request_id, user_id) AS dated FROM warm),
+train AS (SELECT * FROM ranked WHERE NOT (pos = 1 AND dated >= 2)),
+held AS (SELECT * FROM ranked h WHERE pos = 1 AND dated >= 2
+         AND EXISTS (SELECT 1 FROM train t WHERE t.request_id = h.request_id AND t.user_id = h.user_id)
+         AND EXISTS (SELECT 1 FROM train t WHERE t.request_id = h.request_id AND t.business_id = h.business_id))
+SELECT request_id, count(*) AS train, (SELECT count(*) FROM held h WHERE h.request_id = t.request_id) AS n
+FROM train t GROUP BY request_id
+"""
+
+
 def history_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Per logged request: its number of candidate restaurants and whether the requester rated one."""
     return request_history(read_table(spark, folder, "user_requests"),
@@ -131,21 +159,6 @@ def recommend_all_users(spark: SparkSession, folder: str, k: int = 5) -> DataFra
             .select("user_id", "rank", "business_id", F.col("score").cast("double").alias("score")))
 
 
-def hold_out_latest(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Latest ratings to train on, and each user's newest one held out.
-
-    Users need at least two latest ratings with known dates; the held-out
-    one has the latest date (ties to the largest business id).
-    """
-    dated = latest.where(F.col("review_date").isNotNull())
-    per_user = dated.groupBy("user_id").agg(
-        F.count("*").alias("n"),
-        F.max(F.struct("review_date", "business_id")).alias("last"))
-    held = per_user.where("n >= 2").select("user_id", F.col("last.business_id").alias("business_id"))
-    return (latest.join(held, ["user_id", "business_id"], "left_anti"),
-            latest.join(held, ["user_id", "business_id"], "left_semi"))
-
-
 def _error(model, test: DataFrame) -> tuple[int, float | None]:
     """Number of the test's ratings and the root mean square of their prediction errors."""
     squares = F.avg(F.pow(F.col("score") - F.col("stars"), 2))

@@ -137,3 +137,16 @@ def attach_names(scored: DataFrame, users: DataFrame, items: DataFrame, business
             .join(items.withColumnRenamed("num", "item"), "item")
             .join(businesses.select("business_id", "name"), "business_id", "left")
             .select("user_id", "business_id", "name", "score"))
+
+
+def hold_out_latest(latest: DataFrame, owner: tuple[str, ...] = ("user_id",)) -> tuple[DataFrame, DataFrame]:
+    """Latest ratings to train on, and each owner's newest one held out.
+
+    An owner (a user, or a user within some set) needs at least two latest ratings with known dates; the
+    held-out one has the latest date (ties to the largest business id).
+    """
+    last = F.max(F.struct("review_date", "business_id")).alias("last")
+    held = (latest.where(F.col("review_date").isNotNull()).groupBy(*owner).agg(F.count("*").alias("n"), last)
+            .where("n >= 2").select(*owner, F.col("last.business_id").alias("business_id")))
+    key = [*owner, "business_id"]
+    return latest.join(held, key, "left_anti"), latest.join(held, key, "left_semi")

@@ -26,19 +26,23 @@ All requests are answered together:
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placerank.functions.text import category_text, contains_term_col
-from placerank.operators.als import train_als
+from placerank.operators.als import predict_ratings, train_als
 from placerank.operators.blocked import top_items
 from placerank.operators.ranking import rescale_scores, top_k_per_group
-from placerank.operators.ratings import assign_user_item_ids, latest_ratings
+from placerank.operators.ratings import assign_user_item_ids, hold_out_latest, latest_ratings
 from placerank.operators.search import clean_term_col
 from placerank.operators.terms import expand_terms, term_lengths, term_matches
 from placerank.operators.typed import counting_reviews
 from placerank.schemas import (ALS_BLOCKS, ALS_ITERATIONS, ALS_RANK, ALS_REG, ALS_SEED,
                                DEFAULT_TOP_K, RESTAURANT_KIND)
+from placerank.session import saved
 
 TRIPLE = ["food", "city", "state"]
 
@@ -114,6 +118,18 @@ class SearchIndex:
         best = top_k_per_group(rated, self.keys, k, order).drop("rank")
         return top_k_per_group(self._with_places(best), TRIPLE, k, order)
 
+    def fingerprints(self, triples: DataFrame) -> DataFrame:
+        """(food, city, state, set_key): searches of ``triples`` that select the same businesses share a key.
+
+        The key is the number of businesses and two XOR-folded 64-bit hashes of their ids. It is put together from those of
+        the places, so no candidate set is listed for it.
+        """
+        folded = self.by_food.groupBy(*self.keys).agg(F.count("*").alias("_n"), *(
+            F.bit_xor(F.xxhash64(F.lit(salt), "business_id")).alias(salt) for salt in ("_h1", "_h2")))
+        whole = self._with_places(folded, triples).groupBy(*TRIPLE).agg(
+            F.sum("_n").alias("_n"), F.bit_xor("_h1").alias("_h1"), F.bit_xor("_h2").alias("_h2"))
+        return whole.select(*TRIPLE, F.concat_ws(":", "_n", "_h1", "_h2").alias("set_key"))
+
     def members(self, triples: DataFrame) -> DataFrame:
         """Full candidate sets (food, city, state, business_id, name, stars) of ``triples``."""
         return self._with_places(self.by_food, triples)
@@ -125,19 +141,6 @@ def matches_request(food: str = "food", city: str = "city", state: str = "state"
             & contains_term_col(F.col("state_l"), F.col(state)))
 
 
-def set_fingerprints(members: DataFrame) -> DataFrame:
-    """(food, city, state, set_key): triples selecting the same businesses share a key.
-
-    The key is the member count and two independent XOR-folded 64-bit hashes
-    of the member ids, so it aggregates map-side without collecting members.
-    """
-    fp = members.groupBy(*TRIPLE).agg(
-        F.count("*").alias("_n"),
-        F.bit_xor(F.xxhash64("business_id")).alias("_h1"),
-        F.bit_xor(F.xxhash64(F.lit("set"), "business_id")).alias("_h2"))
-    return fp.select(*TRIPLE, F.concat_ws(":", "_n", "_h1", "_h2").alias("set_key"))
-
-
 def warm_requests(req: DataFrame, rest: DataFrame, reviews: DataFrame) -> DataFrame:
     """request_id of every request whose user rated (stars 1 to 5) one of its candidates.
 
@@ -145,10 +148,13 @@ def warm_requests(req: DataFrame, rest: DataFrame, reviews: DataFrame) -> DataFr
     tested against the request's own terms row by row, so no candidate set
     is listed.  Reviews are joined straight to the requesters (no
     aggregation over all reviews first); a small request log is broadcast.
+    A user's equal searches, and equal kinds of restaurants in one place that they rated, meet once.
     """
-    rated = counting_reviews(reviews).select("user_id", "business_id")
-    hits = req.join(rated, "user_id").join(rest, "business_id").where(matches_request())
-    return hits.select("request_id").distinct()
+    asked = req.select("user_id", *TRIPLE).distinct()
+    rated = (counting_reviews(reviews).select("user_id", "business_id").join(asked, "user_id", "left_semi")
+             .join(rest, "business_id").select("user_id", "cats_l", "city_l", "state_l").distinct())
+    hits = asked.join(rated, "user_id").where(matches_request()).select("user_id", *TRIPLE).distinct()
+    return req.join(hits, ["user_id", *TRIPLE], "left_semi").select("request_id")
 
 
 def request_history(requests: DataFrame, businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -162,6 +168,47 @@ def request_history(requests: DataFrame, businesses: DataFrame, reviews: DataFra
                     F.coalesce("has_history", F.lit(False)).alias("has_history")))
 
 
+class WarmSets(NamedTuple):
+    """Warm requests, the distinct candidate sets behind them and the latest ratings of each set's businesses.
+
+    ``requests``: (request_id, user_id, set_key); ``members``: (set_key, business_id, name);
+    ``ratings``: (set_key, user_id, business_id, stars, review_date).
+    """
+
+    requests: DataFrame
+    members: DataFrame
+    ratings: DataFrame
+
+
+def warm_sets(warm: DataFrame, index: SearchIndex, reviews: DataFrame) -> WarmSets:
+    """Candidate sets of ``warm`` requests (request_id, user_id and terms); searches that select the same are merged before
+    their candidates are listed."""
+    keys = saved(index.fingerprints(warm.select(*TRIPLE).distinct()))
+    first = keys.groupBy("set_key").agg(F.min(F.struct(*TRIPLE)).alias("t")).select("set_key", "t.*")
+    members = saved(index.members(first.select(*TRIPLE)).join(first, TRIPLE).select("set_key", "business_id", "name")
+                    .dropDuplicates(["set_key", "business_id"]))
+    # Only reviews of businesses in some set are reduced to latest ratings.
+    latest = latest_ratings(reviews.join(members.select("business_id").distinct(), "business_id", "left_semi"))
+    ratings = saved(latest.join(members.select("set_key", "business_id"), "business_id")
+                    .select("set_key", "user_id", "business_id", "stars", "review_date"))
+    return WarmSets(warm.join(keys, TRIPLE).select("request_id", "user_id", "set_key"), members, ratings)
+
+
+def numbered_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Integer ids of (set, user) and of (set, business), and the ratings under them: (users, items, ratings).
+
+    No two sets share an id, so one fit over all ratings gives every set a model of its own.
+    """
+    keyed = ratings.select("*", F.concat_ws("\u0001", "set_key", "user_id").alias("_u"), F.concat_ws("\u0001", "set_key", "business_id").alias("_i"))
+    users, items = assign_user_item_ids(keyed, "_u", "_i")
+    users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
+    numbered = keyed.join(users, "_u").join(items, "_i").select("set_key", "user_id", "business_id", "user", "item", F.col("stars").alias("rating"))
+    owner = F.split(F.coalesce("_u", F.lit("")), "\u0001")
+    thing = F.split(F.coalesce("_i", F.lit("")), "\u0001")
+    return (users.select("user", owner[0].alias("set_key"), owner[1].alias("user_id")),
+            items.select("item", thing[0].alias("set_key"), thing[1].alias("business_id")), numbered)
+
+
 def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: DataFrame,
                        k: int = DEFAULT_TOP_K, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
                        reg: float = ALS_REG, seed: int = ALS_SEED, blocks: int = ALS_BLOCKS,
@@ -175,11 +222,11 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     strategy 'als'.  No model is fitted when no request is warm.  Businesses
     the requester already rated stay eligible unless ``exclude_rated``.
     """
-    req = cleaned_requests(requests).cache()
+    req = cleaned_requests(requests)
     rest = restaurants(businesses)
     index = SearchIndex(req.select(*TRIPLE).distinct(), rest)
     warm = warm_requests(req, rest, reviews).withColumn("_warm", F.lit(True))
-    req = req.join(warm, "request_id", "left")
+    req = saved(req.join(warm, "request_id", "left"))
 
     # Cold: per triple top k by listed stars, shared by all cold requests of that triple.
     cold_top = index.top_rated(k)
@@ -190,34 +237,16 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     warm_req = req.where(F.col("_warm").isNotNull())
     if warm_req.limit(1).count() == 0:
         return cold
-    # Only the warm triples' candidate sets are listed: the model trains on them.
-    members = index.members(warm_req.select(*TRIPLE).distinct()).cache()
-    sets = set_fingerprints(members)
-    warm_req = warm_req.join(sets, TRIPLE)
-    set_members = (members.join(sets, TRIPLE)
-                   .select("set_key", "business_id", "name").dropDuplicates(["set_key", "business_id"]))
-    # Only reviews of businesses in some warm candidate set are reduced to latest ratings.
-    set_businesses = set_members.select("business_id").distinct()
-    latest = latest_ratings(reviews.join(set_businesses, "business_id", "left_semi"))
-    set_ratings = latest.join(set_members.select("set_key", "business_id"), "business_id")
-    # Read by the numbering and again by the fit: computed once.
-    keyed = set_ratings.select("*",
-                               F.concat_ws("\u0001", "set_key", "user_id").alias("_u"),
-                               F.concat_ws("\u0001", "set_key", "business_id").alias("_i")).persist()
-    users, items = assign_user_item_ids(keyed, "_u", "_i")
-    users, items = users.withColumnRenamed("num", "user"), items.withColumnRenamed("num", "item")
-    ratings = keyed.join(users, "_u").join(items, "_i").select("user", "item", F.col("stars").alias("rating"))
+    sets = warm_sets(warm_req, index, reviews)
+    users, items, ratings = numbered_ratings(sets.ratings)
     model = train_als(ratings, rank, iterations, reg, seed, blocks)
     if model is None:
         return cold
 
     # Every warm request scores every rated candidate of its set, as a blocked
     # product of factor matrices: no (request, candidate) pair becomes a row.
-    item_names = (items.select("item", F.split("_i", "\u0001").getItem(0).alias("set_key"),
-                               F.split("_i", "\u0001").getItem(1).alias("business_id"))
-                  .join(set_members, ["set_key", "business_id"]))
-    target = warm_req.select("request_id", "set_key",
-                             F.concat_ws("\u0001", "set_key", "user_id").alias("_u")).join(users, "_u")
+    item_names = items.join(sets.members, ["set_key", "business_id"])
+    target = sets.requests.join(users, ["set_key", "user_id"]).select("request_id", "set_key", "user")
     user_vecs = target.join(model.userFactors.withColumnRenamed("id", "user"), "user")
     item_vecs = item_names.join(model.itemFactors.withColumnRenamed("id", "item"), "item") \
         .select("set_key", "item", "features")
@@ -238,3 +267,39 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     warm_rows = rescale_scores(top, user="request_id").select(
         "request_id", "rank", "business_id", "name", "score", F.lit("als").alias("strategy"))
     return cold.unionByName(warm_rows)
+
+
+def holdout_errors(requests: DataFrame, businesses: DataFrame, reviews: DataFrame, at_once: int = 4, **settings) -> DataFrame:
+    """(request_id, train, n, rmse_separate, rmse_joint) of every warm request.
+
+    In each candidate set every user's newest rating is held out. The joint model is fitted once to what is left of all
+    sets, as :func:`recommend_requests` does it; the separate ones are fitted to one set each, ``at_once`` side by side.
+    ``n`` held-out ratings have a user and a business that both are among the ``train`` ones; both errors are over those,
+    and null if there are none. ``settings`` go to the fits.
+    """
+    req, rest = cleaned_requests(requests), restaurants(businesses)
+    index = SearchIndex(req.select(*TRIPLE).distinct(), rest)
+    sets = warm_sets(saved(req.join(warm_requests(req, rest, reviews), "request_id", "left_semi")), index, reviews)
+    train, held = hold_out_latest(sets.ratings, ("set_key", "user_id"))
+    users, items, train = numbered_ratings(saved(train))
+    train = saved(train)
+    test = saved(held.join(users, ["set_key", "user_id"]).join(items, ["set_key", "business_id"]).select("set_key", "user", "item", "stars"))
+
+    def errors(ratings: DataFrame, asked: DataFrame, name: str) -> DataFrame:
+        model = train_als(ratings, **settings)
+        rmse = F.sqrt(F.avg(F.pow(F.col("score") - F.col("stars"), 2))).alias(name)
+        return predict_ratings(model, asked).groupBy("set_key").agg(rmse)
+
+    def one(key: str) -> tuple[str, float]:
+        return tuple(errors(train.where(F.col("set_key") == key), test.where(F.col("set_key") == key), "rmse").first())
+
+    counts = train.groupBy("set_key").agg(F.count("*").alias("train")).join(
+        test.groupBy("set_key").agg(F.count("*").alias("n")), "set_key", "left")
+    keys = [r["set_key"] for r in test.select("set_key").distinct().collect()]
+    if keys:
+        with ThreadPool(at_once) as pool:
+            separate = requests.sparkSession.createDataFrame(pool.map(one, keys), "set_key string, rmse_separate double")
+        found = counts.join(separate, "set_key", "left").join(errors(train, test, "rmse_joint"), "set_key", "left")
+    else:
+        found = counts.withColumns({c: F.lit(None).cast("double") for c in ("rmse_separate", "rmse_joint")})
+    return sets.requests.join(found, "set_key").select("request_id", "train", F.coalesce("n", F.lit(0)).alias("n"), "rmse_separate", "rmse_joint")

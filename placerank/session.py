@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +71,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Like a checkpoint this cuts the lineage and outlives lost executors. It also gives Spark the table's
+    real size, where a checkpoint keeps the estimate, which joins multiply from round to round of a loop.
+    """
+    df.write.parquet(path := new_run_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

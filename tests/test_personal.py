@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from placerank.operators.als import factor_rows, predict_ratings, train_als
 from placerank.plans import personal
-from placerank.plans.personal import recommend_requests, request_history
+from placerank.plans.personal import holdout_errors, recommend_requests, request_history
 
 BIZ = "business_id string, name string, city string, state string, stars double, categories array<string>"
 REV = "review_id string, user_id string, business_id string, stars bigint, date string"
@@ -129,6 +129,20 @@ def test_holdout_scores_every_eligible_pair(spark, tiny, duck):
     assert row["rmse"] is not None and row["rmse"] >= 0
 
 
+def test_holdout_of_request_models(spark, tiny, duck):
+    from placerank.jobs.personal import HOLDOUT_COUNTS_SQL, recommend_for_requests_holdout
+    rows = recommend_for_requests_holdout(spark, tiny).collect()
+    assert sorted((r["request_id"], r["train"], r["n"]) for r in rows) == sorted(duck.execute(HOLDOUT_COUNTS_SQL).fetchall())
+    assert all((r[c] is None) == (r["n"] == 0) for r in rows for c in ("rmse_separate", "rmse_joint"))
+
+
+def test_holdout_answers_the_warm_requests(world):
+    businesses, reviews, requests = world
+    found = {r["request_id"]: tuple(r)[1:] for r in holdout_errors(requests, businesses, reviews).collect()}
+    warm = {r["request_id"] for r in request_history(requests, businesses, reviews).where("has_history").collect()}
+    assert found.keys() == warm
+
+
 def test_recommend_all_users_ranks_every_user(spark, tiny):
     from placerank.jobs.personal import recommend_all_users
     from placerank.jobs.reviews import latest_ratings
