@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placerank.session import shared_dir
+from placerank.session import saved
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)(?:href|src)\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -57,21 +57,20 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int | None, damping: f
     """(kind, host, mass): PageRank personalised to ``seeds`` (kind, host, mass), along ``links`` for kind
     trust and against them for distrust.
     """
-    shared_dir(links.sparkSession)
     ways = links.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n"),
         F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "n")))
         .alias("w")).select("w.*")
     out = ways.groupBy("kind", "host").agg(F.sum("n").alias("all"))
     ways = ways.join(out, ["kind", "host"]).select("kind", "host", "to", (damping * F.col("n") / F.col("all")).alias("share"))
-    ways, seeds = ways.checkpoint(), seeds.checkpoint()
+    ways, seeds = saved(ways), saved(seeds)
     back, ranks, before = seeds.withColumn("mass", (1 - damping) * F.col("mass")), seeds, seeds
     # Without a number of rounds, until no host is newly reached and the masses stay the same.
     for i in count(1) if rounds is None else range(1, rounds + 1):
         moved = ranks.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("mass") * F.col("share")).alias("mass"))
         ranks = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
         if i % 4 == 0:
-            ranks = ranks.checkpoint()
+            ranks = saved(ranks)
             if rounds is None:
                 both = ranks.join(before.withColumnRenamed("mass", "old"), ["kind", "host"], "left")
                 change, reached = both.agg(F.sum(F.abs(F.col("mass") - F.coalesce("old", F.lit(0.0)))), F.count_if(F.col("old").isNull())).first()
