@@ -13,6 +13,7 @@ from placerank.operators.ranking import rescale_scores, top_predictions, top_rat
 from placerank.operators.ratings import assign_user_item_ids, candidate_pairs, candidate_reviews, hold_out_latest, latest_ratings
 from placerank.operators.similarity import similar_items
 from placerank.operators.search import search_businesses
+from placerank.plans.backtest import backtest
 from placerank.plans.personal import holdout_errors, recommend_requests, request_history
 from placerank.schemas import ALS_RANK, ALS_REG
 from placerank.session import new_run_dir
@@ -239,3 +240,26 @@ train AS (SELECT l.* FROM latest l ANTI JOIN held h USING (user_id, business_id)
 SELECT count(*) AS n FROM held
 WHERE user_id IN (SELECT user_id FROM train) AND business_id IN (SELECT business_id FROM train)
 """
+
+
+def backtest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """How often five recommendations held the restaurant a user liked next, by listed stars and by the model, per place."""
+    return backtest(read_table(spark, folder, "reviews"), read_table(spark, folder, "businesses"))
+
+
+# Cases and hits by listed stars (hits by the model depend on the fit).
+BACKTEST_STARS_SQL = f"""
+WITH places AS (SELECT business_id, stars, lower(trim(city)) AS city, lower(trim(state)) AS state FROM businesses
+                WHERE contains(lower(array_to_string(categories, ';')), 'restaurant')),
+latest AS (SELECT l.*, p.city, p.state FROM ({LATEST_SQL}) l JOIN places p USING (business_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY review_date DESC NULLS LAST, business_id DESC) AS pos,
+                  count(review_date) OVER (PARTITION BY user_id) AS dated FROM latest),
+train AS (SELECT * FROM ranked WHERE NOT (pos = 1 AND dated >= 2)),
+cases AS (SELECT * FROM ranked WHERE pos = 1 AND dated >= 2 AND stars >= 4),
+choices AS (SELECT c.user_id, p.business_id FROM cases c JOIN places p USING (city, state)
+            WHERE p.stars IS NOT NULL AND NOT isnan(p.stars)
+              AND NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = c.user_id AND t.business_id = p.business_id)
+            QUALIFY row_number() OVER (PARTITION BY c.user_id ORDER BY p.stars DESC, p.business_id) <= 5)
+SELECT city, state, count(*) AS cases, count(h.user_id) AS stars_hits
+FROM cases c LEFT JOIN choices h ON h.user_id = c.user_id AND h.business_id = c.business_id GROUP BY ALL
+"""

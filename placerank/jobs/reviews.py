@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placerank.jobs.businesses import LAS_VEGAS_SEARCH
+from placerank.operators.highlights import typical_words
 from placerank.operators.quality import quarantine_reviews as quarantine_op
 from placerank.operators.ratings import (assign_user_item_ids, candidate_pairs as pairs_op,
                                          candidate_reviews as candidate_reviews_op,
@@ -233,3 +234,25 @@ SELECT b.business_id, b.name, b.stars AS listed_stars, b.review_count AS listed_
        p.mean_stars, p.first_review, p.last_review
 FROM businesses b LEFT JOIN per_business p ON b.business_id = p.business_id
 """
+
+
+def review_highlights(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For every business the ``k`` words that its reviewers use more than reviewers elsewhere."""
+    return typical_words(read_table(spark, folder, "reviews"), k)
+
+
+REVIEW_HIGHLIGHTS_SQL = r"""
+WITH reviewers AS (SELECT DISTINCT business_id, user_id FROM reviews),
+uses AS (SELECT DISTINCT business_id, user_id, lower(unnest(regexp_extract_all(text, '\p{L}[\p{L}\p{M}]*'))) AS word FROM reviews),
+everywhere AS (SELECT word, count(*) AS n FROM uses GROUP BY word),
+sizes AS (SELECT business_id, count(*) AS n FROM reviewers GROUP BY business_id),
+total AS (SELECT count(*) AS n FROM reviewers),
+counts AS (SELECT business_id, word, count(*) AS users FROM uses GROUP BY ALL HAVING users >= 2)
+SELECT business_id,
+       CAST(row_number() OVER (PARTITION BY business_id
+            ORDER BY users::HUGEINT * total.n - everywhere.n::HUGEINT * sizes.n DESC, word) AS INTEGER) AS rank,
+       word, users, users / sizes.n AS share, everywhere.n / total.n AS overall
+FROM counts JOIN everywhere USING (word) JOIN sizes USING (business_id), total
+WHERE users::HUGEINT * total.n > everywhere.n::HUGEINT * sizes.n
+QUALIFY rank <= 5
+"""
