@@ -17,6 +17,7 @@ most frequent words go to every task; only the others are joined.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from math import log10
 
 import numpy as np
@@ -24,7 +25,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placerank.llm.text import words
 from placerank.llm.workers import ship
 from placerank.session import new_run_dir
 
@@ -33,7 +33,9 @@ END = b""
 ORDERS = (1, 2, 3, None)
 # Bytes of distinct words that are scored at once.
 BLOCK_BYTES = 1 << 18
-# Most frequent words that every task gets: a few megabytes.
+# Bytes of a block whose bits are handled at once; only single words are longer.
+PIECE_BYTES = 1 << 20
+# Most frequent words that every task gets at most: a few megabytes.
 COMMON_WORDS = 1 << 17
 # So much smoothing that an unseen word still has a share.
 ADD = 0.1
@@ -43,7 +45,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 def tokens_of(text: str | None) -> list[bytes]:
     """Words with A-Z in lower case, and the end."""
-    return [*map(bytes.lower, words(text)), END]
+    return [*(text or "").encode().lower().split(), END]
 
 
 def spelled(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,13 +84,18 @@ def followers(tokens: list[bytes], n: np.ndarray) -> pd.DataFrame:
     return rows.groupby(["context", "letter"], as_index=False, sort=False)["n"].sum()
 
 
-def bit_counts(tokens: list[bytes], counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def bit_counts(tokens: list[bytes], counts: pd.DataFrame, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
     """For each bit: its token, its value, its place in the byte so far, and the zeros and ones that each predictor saw.
 
-    ``counts`` (context, letter, n) has each letter of a context once.
+    ``counts`` (context, letter, n) has each letter of a context once. The bits come in pieces of ``size`` bytes.
     """
     token, letter, contexts = letter_contexts(tokens)
     counts = counts.sort_values(["context", "letter"])
+    for at in range(0, len(letter), size):
+        yield _bits(token[at:at + size], letter[at:at + size], contexts[:, at:at + size], counts)
+
+
+def _bits(token: np.ndarray, letter: np.ndarray, contexts: np.ndarray, counts: pd.DataFrame) -> tuple[np.ndarray, ...]:
     known, own = np.unique(counts["context"].to_numpy("i8"), return_inverse=True)
     keys, sums = own * 256 + counts["letter"].to_numpy("i8"), np.concatenate([[0], np.cumsum(counts["n"].to_numpy("i8"))])
     place = np.searchsorted(known, contexts)
@@ -143,9 +150,12 @@ class Mixer:
     @classmethod
     def lessons(cls, tokens: list[bytes], n: np.ndarray, counts: pd.DataFrame) -> np.ndarray:
         """What tokens that occur ``n`` times teach, each predicted from all other occurrences."""
-        token, bits, node, seen = bit_counts(tokens, counts)
+        return sum(cls._lesson(n[token], *bits) for token, *bits in bit_counts(tokens, counts))
+
+    @classmethod
+    def _lesson(cls, n: np.ndarray, bits: np.ndarray, node: np.ndarray, seen: np.ndarray) -> np.ndarray:
         seen[np.arange(len(bits)), bits] -= 1
-        (x, gate), n = _inputs(seen), n[token].astype("f8")
+        (x, gate), n = _inputs(seen), n.astype("f8")
         certainty, pull = np.zeros(cls._SHAPES[0]), np.zeros(cls._SHAPES[1])
         p = np.zeros(len(bits))
         for g in np.unique(gate):
@@ -164,9 +174,11 @@ class Mixer:
 
     def cost(self, tokens: list[bytes], counts: pd.DataFrame) -> np.ndarray:
         """The log10 probability of each token."""
-        token, bits, node, seen = bit_counts(tokens, counts)
-        p = self.mix(seen, node)
-        return np.bincount(token, np.log10(np.where(bits == 1, p, 1 - p)), len(tokens))
+        total = np.zeros(len(tokens))
+        for token, bits, node, seen in bit_counts(tokens, counts):
+            p = self.mix(seen, node)
+            total += np.bincount(token, np.log10(np.where(bits == 1, p, 1 - p)), len(tokens))
+        return total
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -215,6 +227,21 @@ def word_costs(counts: DataFrame) -> DataFrame:
     return both.applyInPandas(rate, "word binary, n long, cost double")
 
 
+def common_words(costs: DataFrame) -> DataFrame:
+    """The most frequent short words of ``costs``, ``COMMON_WORDS`` at most.
+
+    They are cut off at a power of the fourth root of two, so that tasks send no candidates to the driver but these.
+    """
+    short = costs.where("n > 0 AND octet_length(word) <= 32").withColumn("level", F.floor(F.log2("n") * 4))
+    total, cut = 0, None
+    for level, size in sorted(short.groupBy("level").count().collect(), reverse=True):  # 256 rows at most
+        total += size
+        if total > COMMON_WORDS:
+            break
+        cut = level
+    return short.where(F.col("level") >= F.lit(cut).cast("bigint")).drop("level")
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
@@ -232,7 +259,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     word_costs(counts).write.parquet(path := new_run_dir(spark, "costs"))
     costs = spark.read.parquet(path)
-    top = costs.orderBy(F.desc("n"), "word").where(F.octet_length("word") <= 32).limit(COMMON_WORDS).toPandas()
+    top = common_words(costs).toPandas()
     common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"])}, top["n"].to_numpy(), top["cost"].to_numpy()))
 
     def look_up(batches):
