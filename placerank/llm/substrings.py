@@ -5,6 +5,9 @@ extended to twice that length. Of all short windows inside a longer one, the one
 hash stands for it; copies of the longer window share it, so about one window in six has to
 be shuffled, and a longer window whose short one is in no other document is out for good.
 Repeats within one document are found where the document is.
+
+Windows are told apart by 64-bit hashes while they are candidates. What is removed is decided by a second,
+independent hash as well, 128 bits in all, since among very many windows some share 64 bits by chance.
 """
 
 from __future__ import annotations
@@ -20,11 +23,13 @@ from placerank.llm.workers import pandas_udf, ship
 
 # Any odd 64-bit number with well mixed bits.
 _FACTOR = 0x9E3779B97F4A7C15
+# The keys of the two hashes: any 16 letters.
+_KEY, _CHECK_KEY = "candidate window", "confirmed window"
 
 
-def _grams(tokens: list[bytes], size: int) -> np.ndarray:
+def _grams(tokens: list[bytes], size: int, key: str = _KEY) -> np.ndarray:
     """A 64-bit hash of the ``size`` words from each start."""
-    hashes = pd.util.hash_array(np.array(tokens, dtype=object), categorize=False)
+    hashes = pd.util.hash_array(np.array(tokens, dtype=object), hash_key=key, categorize=False)
     out, n = np.zeros(max(0, len(tokens) - size + 1), "u8"), max(0, len(tokens) - size + 1)
     for i in range(size if n else 0):
         out = out * np.uint64(_FACTOR) + hashes[i:i + n]
@@ -32,6 +37,17 @@ def _grams(tokens: list[bytes], size: int) -> np.ndarray:
     return out * np.uint64(_FACTOR)
 
 
+def _first_places(pairs: np.ndarray) -> np.ndarray:
+    """For every row of two numbers the place of the first row that equals it."""
+    order = np.lexsort(pairs.T)
+    ordered = pairs[order]
+    new = np.ones(len(pairs), "?")
+    new[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
+    first = np.zeros(len(pairs), "i8")
+    first[order] = order[new][np.cumsum(new) - 1]
+    return first
+
+
 def _stand_ins(grams: np.ndarray, windows: int) -> np.ndarray:
     """For every run of ``windows`` grams the place of its least one."""
     if len(grams) < windows:
@@ -43,11 +59,12 @@ def _candidates(before: int | None, size: int, longer: int | None):
     """Finds each document's windows of ``size`` words that may be repeated.
 
     Those are all at the first level, else those whose window of ``before`` words is live, that is
-    repeated. If a longer level follows, only windows that stand for a longer one are given.
+    repeated. If a longer level follows, only windows that stand for a longer one are given, else each
+    with its second hash, ``check``.
     """
     def find(batches):
         for batch in batches:
-            grams, docs = [np.zeros(0, "u8")], [np.zeros(0, "i8")]
+            grams, checks, docs = [np.zeros(0, "u8")], [np.zeros(0, "u8")], [np.zeros(0, "i8")]
             for row in batch.itertuples(index=False):
                 if row.text is None:
                     continue
@@ -61,24 +78,37 @@ def _candidates(before: int | None, size: int, longer: int | None):
                     chosen = np.zeros(len(own), "?")
                     chosen[_stand_ins(own, longer - size + 1)] = True
                     may &= chosen
-                grams.append(np.unique(own[may]))
+                if longer:
+                    grams.append(np.unique(own[may]))
+                elif may.any():
+                    pairs = np.stack([own, _grams(tokens, size, _CHECK_KEY)], axis=1)[may]
+                    pairs = pairs[_first_places(pairs) == np.arange(len(pairs))]
+                    grams.append(pairs[:, 0])
+                    checks.append(pairs[:, 1])
+                else:
+                    continue
                 docs.append(np.full(len(grams[-1]), row.doc_id))
-            yield pd.DataFrame({"gram": np.concatenate(grams).view("i8"), "doc_id": np.concatenate(docs)})
+            found = pd.DataFrame({"gram": np.concatenate(grams).view("i8"), "doc_id": np.concatenate(docs)})
+            yield found if longer else found.assign(check=np.concatenate(checks).view("i8"))
     return find
 
 
 def earlier_windows(texts: DataFrame, window: int, first_level: int) -> DataFrame:
-    """(doc_id, live): hashes of a document's ``window``-word windows that a document of smaller ``doc_id`` has too."""
+    """(doc_id, live): a document's ``window``-word windows that a document of smaller ``doc_id`` has too.
+
+    ``live`` holds both hashes of each, one after the other.
+    """
     ship(texts.sparkSession)
-    same = Window.partitionBy("gram")
     level, before, size = texts, None, first_level
     while True:
         longer = min(2 * size, window) if size < window else None
-        found = level.mapInPandas(_candidates(before, size, longer), "gram long, doc_id long")
+        hashes = ["gram"] if longer else ["gram", "check"]
+        found = level.mapInPandas(_candidates(before, size, longer), "gram long, doc_id long" + ("" if longer else ", check long"))
+        same = Window.partitionBy(*hashes)
         # One shuffle of the hashes serves both to find the repeated ones and to tell their documents.
         low, high = F.min("doc_id").over(same), F.max("doc_id").over(same)
         again = found.select("*", low.alias("low"), high.alias("high")).where("doc_id > low" if not longer else "low < high")
-        live = again.groupBy("doc_id").agg(F.collect_list("gram").alias("live"))
+        live = again.groupBy("doc_id").agg((F.collect_list("gram") if longer else F.flatten(F.collect_list(F.array(*hashes)))).alias("live"))
         if not longer:
             return live
         # A left join shuffles the texts just as the last join does, so that Spark does it once for all.
@@ -105,11 +135,9 @@ def remove_repeats(docs: DataFrame, window: int, first_level: int | None = None)
         rows = []
         for text, earlier in zip(texts, lists):
             tokens = words(text)
-            grams = _grams(tokens, window)
-            starts = np.ones(len(grams), "?")
-            starts[np.unique(grams, return_index=True)[1]] = False
-            if earlier is not None:
-                starts |= np.isin(grams.view("i8"), earlier)
+            known = np.zeros((0, 2), "u8") if earlier is None else np.asarray(earlier, "i8").view("u8").reshape(-1, 2)
+            pairs = np.concatenate([known, np.stack([_grams(tokens, window), _grams(tokens, window, _CHECK_KEY)], axis=1)])
+            starts = (_first_places(pairs) < np.arange(len(pairs)))[len(known):]
             n_removed = 0
             if starts.any():
                 edges = np.zeros(len(tokens) + 1, "i8")

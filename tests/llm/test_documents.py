@@ -63,6 +63,18 @@ def test_repeated_windows(spark, tables, documents, window, first_level):
     assert by_id(found.select("doc_id", "repeats.*")) == expected.unrepeated(documents, window)
 
 
+def test_windows_that_share_a_hash_stay(spark, documents, monkeypatch):
+    grams, check = substrings._grams, substrings._CHECK_KEY
+
+    def colliding(tokens, size, key=None):
+        return grams(tokens, size, check) * np.uint64(key == check)
+
+    colliding.__module__ = substrings.__name__  # goes to the workers with the module that it stands in for
+    monkeypatch.setattr(substrings, "_grams", colliding)
+    docs = spark.createDataFrame(list(documents.items()), "doc_id long, text string")
+    assert by_id(substrings.remove_repeats(docs, 8).select("doc_id", "repeats.*")) == expected.unrepeated(documents, 8)
+
+
 def test_unrepeated_texts(spark, tables, documents):
     want = {i: (n, gone, expected.sha(kept)) for i, (n, gone, kept) in expected.unrepeated(documents, 20).items()}
     assert by_id(jobs.unrepeated_texts(spark, tables)) == want
