@@ -1,7 +1,7 @@
 """A language model that mixes bit predictors by gated logistic weights.
 
 Words are spelled bit by bit, each ended by a space; a single line feed ends a text. Predictors count, for a
-bit's context (the last one, two or three letters, or all of the word so far), how often a zero or a one
+bit's context (the last two or three letters, or all of the word so far), how often a zero or a one
 followed. Their predictions are combined in the logistic domain with weights that a gate picks by how
 often the whole context was seen, and a last table corrects the result by how it turned out before.
 
@@ -9,9 +9,9 @@ The counts are a table of contexts and the letters that followed, as large as th
 dealt into blocks in their order, so that words of one block share most of their contexts, and each block
 gets the counts of its own contexts only.
 
-No context reaches across words, so a word costs the same bits wherever it stands. The model is therefore
-trained on, and applied to, the table of distinct words, and a text's cost is a sum over that table. Its
-most frequent words go to every task; only the others are joined.
+These contexts end at the word, so the letters are predicted once for each distinct word. Two more predictors,
+in ``phrases``, look at the one and the two words before; gated weights mix them with the spelled word's probability.
+The most frequent words' costs go to every task; only the others are joined.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placerank.llm import phrases
 from placerank.llm.workers import ship
 from placerank.session import new_run_dir
 
 # A text's end among its tokens; no word is empty.
 END = b""
-ORDERS = (1, 2, 3, None)
+ORDERS = (2, 3, None)
 # Bytes of distinct words that are scored at once.
 BLOCK_BYTES = 1 << 18
 # Bytes of a block whose bits are handled at once; only single words are longer.
@@ -39,6 +40,8 @@ PIECE_BYTES = 1 << 20
 COMMON_WORDS = 1 << 17
 # So much smoothing that an unseen word still has a share.
 ADD = 0.1
+# Stands for the probability of a word that isn't common, where the words before are weighed against it.
+RARE = 1e-7
 _GATES, _STEPS = 12, 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -248,7 +251,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``docs`` needs a unique ``doc_id``, ``text`` and ``learn``, true where the model may learn from the text; other
     columns are ignored. Tokens are the words, A-Z lower-cased, and one end; null counts as empty. Scores
     are log10 probabilities: ``base_score`` by smoothed word frequencies, ``score`` by the mixed
-    predictors. Without any text to learn from, ``base_score`` is null.
+    predictors. What words follow each other is learned from all other texts and from what stands before in the same
+    one, so a text that occurs twice scores far higher than one that occurs once. Without any text to learn
+    from, ``base_score`` is null.
     """
     spark = docs.sparkSession
     ship(spark)
@@ -262,22 +267,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
     top = common_words(costs).toPandas()
     common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"])}, top["n"].to_numpy(), top["cost"].to_numpy()))
 
-    def look_up(batches):
+    def look_up(texts: pd.DataFrame, line: phrases.Line, learn: np.ndarray, totals: np.ndarray) -> pd.DataFrame:
         """One row of sums for each text, and one for each of its words that isn't common."""
         places, n, cost = common.value
-        base = np.log10(n + ADD)
-        for batch in batches:
-            out = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                tokens = tokens_of(text)
-                found = [places.get(t, -1) for t in tokens]
-                at = np.array([f for f in found if f >= 0], "i8")
-                out.append((doc, None, len(tokens), int((n[at] > 0).sum()), base[at].sum(), cost[at].sum()))
-                out += [(doc, w, k, 0, 0.0, 0.0) for w, k in Counter(t for t, f in zip(tokens, found) if f < 0).items()]
-            yield pd.DataFrame(out, columns=["doc_id", "word", "k", "known", "base", "cost"])
+        place = np.array([places.get(w, -1) for w in line.words], "i8")[line.word]
+        rare, n, cost = place < 0, np.append(n, 0)[place], np.append(cost, 0.0)[place]
+        # Rare words are so unlikely on their own that where the words before know them, only those count.
+        p, known = phrases.mix(line, learn, totals, np.where(rare, RARE, 10 ** cost))
+        alone = rare & ~known
+        cost = np.log10(np.where(alone, p / RARE, p))
+        doc = texts["doc_id"].to_numpy()
+        sums = [np.bincount(line.text, x, len(doc)) for x in ((n > 0) & ~rare, np.where(rare, 0, np.log10(n + ADD)), cost)]
+        all_words = pd.DataFrame({"doc_id": doc, "word": None, "k": line.sizes, "spelled": 0, "known": sums[0].astype("i8"),
+                                  "base": sums[1], "cost": sums[2]})
+        each, back, k = np.unique(line.text[rare] * len(line.words) + line.word[rare], return_inverse=True, return_counts=True)
+        rare_words = pd.DataFrame({"doc_id": doc[each // len(line.words)], "word": line.words[each % len(line.words)], "k": k,
+                                   "spelled": np.bincount(back, alone[rare], len(each)).astype("i8"), "known": 0, "base": 0.0, "cost": 0.0})
+        return pd.concat([all_words, rare_words]) if len(each) else all_words
 
     # Sums get a key that matches no word, a different one for each text, lest all nulls meet in one task.
-    rows = (docs.select("doc_id", "text").mapInPandas(look_up, "doc_id long, word binary, k long, known long, base double, cost double")
+    texts = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    rows = (phrases.with_totals(texts, size, tokens_of, look_up,
+                                "doc_id long, word binary, k long, spelled long, known long, base double, cost double")
             .withColumn("key", F.coalesce("word", F.concat(F.lit(" "), F.col("doc_id").cast("string")).cast("binary"))))
     joined = rows.join(costs.select(F.col("word").alias("key"), "n", F.col("cost").alias("each")), "key", "left")
     sums, rare = F.col("word").isNull(), F.col("word").isNotNull()
@@ -287,4 +299,4 @@ def score_texts(docs: DataFrame) -> DataFrame:
         F.lit(total).cast("long").alias("train_tokens"),
         (F.sum(F.when(rare, F.col("k") * F.log10(F.col("n") + ADD)).otherwise(F.col("base")))
          - F.sum(F.when(sums, F.col("k"))) * F.lit(below).cast("double")).alias("base_score"),
-        F.sum(F.when(rare, F.col("k") * F.col("each")).otherwise(F.col("cost"))).alias("score"))
+        F.sum(F.when(rare, F.col("spelled") * F.col("each")).otherwise(F.col("cost"))).alias("score"))
