@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from placerank.llm import phrases
 from placerank.llm.workers import ship
-from placerank.session import new_run_dir
+from placerank.session import saved
 
 # A text's end among its tokens; no word is empty.
 END = b""
@@ -196,30 +196,38 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read back; the shuffle files behind it are removed at once."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return saved(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def word_costs(counts: DataFrame) -> DataFrame:
     """``counts`` (word, n) with ``cost``, each word's log10 probability by a model of the words with ``n`` above 0."""
-    spark = counts.sparkSession
     size = counts.agg(F.sum(F.octet_length("word") + 1)).first()[0] or 0
-    (counts.repartitionByRange(size // BLOCK_BYTES + 1, "word").withColumn("block", F.spark_partition_id())
-     .write.parquet(path := new_run_dir(spark, "blocks")))
-    blocks = spark.read.parquet(path)
+    blocks = _written(counts.repartitionByRange(size // BLOCK_BYTES + 1, "word").withColumn("block", F.spark_partition_id()), "blocks")
 
     def observe(words: pd.DataFrame) -> pd.DataFrame:
         return followers(words["word"].tolist(), words["n"].to_numpy()).assign(block=words["block"].iloc[0])
 
     # Words without occurrences ask for their contexts too.
-    blocks.groupBy("block").applyInPandas(observe, "block int, context long, letter short, n long").write.parquet(path := new_run_dir(spark, "followers"))
-    found = spark.read.parquet(path)
+    found = _written(blocks.groupBy("block").applyInPandas(observe, "block int, context long, letter short, n long"), "followers")
     total = found.groupBy("context", "letter").agg(F.sum("n").alias("n")).where("n > 0")
-    found.select("block", "context").distinct().join(total, "context").write.parquet(path := new_run_dir(spark, "contexts"))
-    both = blocks.groupBy("block").cogroup(spark.read.parquet(path).groupBy("block"))
+    contexts = _written(found.select("block", "context").distinct().join(total, "context"), "contexts")
+    both = blocks.groupBy("block").cogroup(contexts.groupBy("block"))
 
     def learn(words: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         words = words[words["n"] > 0]
         lessons = Mixer.lessons(words["word"].tolist(), words["n"].to_numpy(), counts) if len(words) else np.zeros(0)
         return pd.DataFrame({"place": np.flatnonzero(lessons), "value": lessons[lessons != 0]})
 
-    lessons = both.applyInPandas(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    lessons = both.applyInPandas(learn, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    lessons = _written(lessons, "lessons").toPandas()
     sums = np.zeros(sum(int(np.prod(s)) for s in Mixer._SHAPES))
     sums[lessons["place"].to_numpy("i8")] = lessons["value"]
     mixer = Mixer(sums)
@@ -257,13 +265,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship(spark)
-    word_counts(docs.select("text", F.coalesce("learn", F.lit(False)).alias("learn"))).write.parquet(path := new_run_dir(spark, "words"))
-    counts = spark.read.parquet(path)
+    counts = _written(word_counts(docs.select("text", F.coalesce("learn", F.lit(False)).alias("learn"))), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     below = log10(total + ADD * (distinct + 1)) if total else None
 
-    word_costs(counts).write.parquet(path := new_run_dir(spark, "costs"))
-    costs = spark.read.parquet(path)
+    costs = _written(word_costs(counts), "costs")
     top = common_words(costs).toPandas()
     common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(top["word"])}, top["n"].to_numpy(), top["cost"].to_numpy()))
 
