@@ -1,5 +1,8 @@
 """Odd input, made up for these tests, through the readers and decoders."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from placerank.functions.json import is_one_object
@@ -8,6 +11,7 @@ from placerank.operators.nearby import nearby_for_origins
 from placerank.operators.nested import discover_columns
 from placerank.operators.typed import typed_tips
 from placerank.sources.csv import read_csv_named, read_csv_positional
+from placerank.operators.messages import decode_to_text, rankable_records
 from placerank.sources.jsonl import parse_json_lines
 from placerank.sources.ratings import parse_rating_lines
 from placerank.streaming.topic import Topic, publish_records
@@ -81,3 +85,13 @@ def test_a_crowded_cell_with_missing_ids(spark):
     asked = spark.createDataFrame([(1, 36.1, -115.1, None)], "request_id long, origin_lat double, origin_lon double, category string")
     found = {n: [r["business_id"] for r in nearby_for_origins(asked, places, cell_rows=n).orderBy("rank").collect()] for n in (7, 1024)}
     assert found[7] == found[1024] and len(found[7]) == 5
+
+
+def test_filters_on_message_fields_do_not_parse_the_message_again(spark):
+    rows = spark.createDataFrame([('{"Business_Id":"a","stars":4.50,"latitude":"1","longitude":2}',)], "msg_value string")
+    found = rankable_records(decode_to_text(rows, keep=()))
+    assert [(r["business_id"], r["stars"], r["longitude"]) for r in found.collect()] == [("a", 4.5, 2.0)]
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        found.explain("simple")
+    assert buffer.getvalue().count("from_json") <= 8
