@@ -1,12 +1,17 @@
 """Trends, highlights, listings out of step and past recommendations, on rows made up for these tests."""
+
+import contextlib
 import datetime
+import io
 import json
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from placerank.jobs import personal, streaming
+from placerank.operators import highlights
 from placerank.operators.highlights import typical_words
 from placerank.operators.listings import category_names
 from placerank.operators.trending import follow_trends, read_trends
@@ -97,3 +102,16 @@ def test_backtest_leaves_out_what_a_user_rated(spark):
     assert [tuple(r) for r in backtest(*tables, k=2).collect()] == [("reno", "nv", 2, 1, 1)]
     assert [tuple(r)[:4] for r in backtest(*tables, k=1).collect()] == [("reno", "nv", 2, 0)]
     assert backtest(tables[0].limit(0), tables[1]).count() == 0
+
+
+def test_highlights_take_more_tasks_for_more_reviews(spark, monkeypatch):
+    # Made-up reviews; one business's reviewers like its soup.
+    reviews = [(f"b{i % 4}", f"u{i}", "soup was good" if i % 4 == 0 else f"was good {'bar' if i % 3 else 'inn'}") for i in range(40)]
+    table = spark.createDataFrame(reviews, "business_id string, user_id string, text string")
+    few = sorted(typical_words(table, 5).collect())
+    monkeypatch.setattr(highlights, "REVIEWS", 2)
+    many = typical_words(table, 5)
+    assert sorted(many.collect()) == few and few[0]["word"] == "soup"
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        many.explain("simple")
+    assert re.search(r"hashpartitioning\(business_id#\d+, 21\)", plan.getvalue())
