@@ -1,19 +1,17 @@
 """Top-k items per user from factor vectors, without emitting every (user, item) pair as a row.
 
 Users and items are grouped by a partition key (for example a candidate set), if there is one,
-and cut into blocks of bounded size by a hash of their id.  Each user block
-meets each item block of the same key once, in an equi-join on the item block; the joining task multiplies the two
+and dealt into blocks of bounded size by a hash of their id.  Each user block
+meets each item block of the same key in one task's group, which multiplies the two
 factor matrices and keeps each user's best ``k`` items of that block, so at most
 ``k`` rows per user and item block leave the task.  A final per-user top-k
 over those rows is exact: a user's overall best ``k`` are among the best
-``k`` of every block.  This is the blocked product Spark ML uses to
-recommend for all users, restricted to items of the user's own key.
+``k`` of every block.  A key with one user block sends its items out once.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,50 +25,39 @@ from placerank.operators.ranking import top_k_per_group
 # not need this package installed or on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-USER_BLOCK = 1024
-ITEM_BLOCK = 4096
-# Copies of an item block, so that the user blocks it meets are scored in as many tasks.
-SPREAD = 16
+USER_BLOCK = 1 << 14
+ITEM_BLOCK = 1 << 15
+# Scores that are held at once.
+SCORES = 1 << 23
 
 
-def _with_count(df: DataFrame, counted: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
-    """``df`` with the number of blocks of ``size`` rows that ``counted`` has (for each key)."""
+def _with_blocks(df: DataFrame, counted: DataFrame, keys: list[str], size: int, name: str) -> DataFrame:
+    """``df`` with the number of blocks of about ``size`` rows that ``counted`` has (for each key)."""
     if not keys:
         return df.withColumn(name, F.lit(-(-counted.count() // size)).cast("long"))
     return df.join(counted.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(size)).cast("long").alias(name)), keys)
 
 
-def _score_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for _, row in batch.iterrows():
-            yield _score_block(row)
-
-
-def _score_block(row: pd.Series) -> pd.DataFrame:
+def _score_block(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
     """One user block against one item block: each user's best items of the block."""
-    users = np.asarray(row["u_ids"], dtype=np.int64)
-    limits = np.asarray(row["u_k"], dtype=np.int64)
-    items = np.asarray(row["i_ids"], dtype=np.int64)
-    scores = np.stack(row["u_feats"]).astype(np.float32) @ np.stack(row["i_feats"]).astype(np.float32).T
-    n = len(items)
-    out_user, out_item, out_score, out_limit = [], [], [], []
-    for r in range(len(users)):
-        s = scores[r]
-        take = int(min(limits[r], n))
-        if take <= 0:
-            continue
-        # Everything scoring at least the take-th best, then best first with ties to the smaller id.
-        cand = np.nonzero(s >= np.partition(s, n - take)[n - take])[0] if take < n else np.arange(n)
-        idx = cand[np.lexsort((items[cand], -s[cand]))][:take]
-        out_user.append(np.full(len(idx), users[r]))
-        out_item.append(items[idx])
-        out_score.append(s[idx])
-        out_limit.append(np.full(len(idx), limits[r]))
-    if not out_user:
-        return pd.DataFrame({"user": pd.Series([], dtype="int64"), "item": pd.Series([], dtype="int64"),
-                             "score": pd.Series([], dtype="float32"), "lim": pd.Series([], dtype="int64")})
-    return pd.DataFrame({"user": np.concatenate(out_user), "item": np.concatenate(out_item),
-                         "score": np.concatenate(out_score), "lim": np.concatenate(out_limit)})
+    out = []
+    if len(users) and len(items):
+        ids, vectors = items["_i"].to_numpy(), np.stack(items["_f"]).astype(np.float32).T
+        n, step = len(ids), max(1, SCORES // len(ids))
+        for low in range(0, len(users), step):
+            some = users.iloc[low:low + step]
+            scores = np.stack(some["_f"]).astype(np.float32) @ vectors
+            for user, limit, s in zip(some["_u"], some["_k"], scores):
+                take = min(limit, n)
+                if take <= 0:
+                    continue
+                # Everything scoring at least the take-th best, then best first with ties to the smaller id.
+                cand = np.nonzero(s >= np.partition(s, n - take)[n - take])[0] if take < n else np.arange(n)
+                idx = cand[np.lexsort((ids[cand], -s[cand]))][:take]
+                out.append((np.full(len(idx), user), ids[idx], s[idx], np.full(len(idx), limit)))
+    columns = map(np.concatenate, zip(*out)) if out else [[]] * 4
+    return pd.DataFrame(dict(zip(("user", "item", "score", "lim"), columns))).astype(
+        {"user": "int64", "item": "int64", "score": "float32", "lim": "int64"})
 
 
 def top_items(users: DataFrame, items: DataFrame, k: int, key: str | None = "set_key", user: str = "user",
@@ -87,18 +74,15 @@ def top_items(users: DataFrame, items: DataFrame, k: int, key: str | None = "set
     u = users.select(*keys, F.col(user).cast("long").alias("_u"), F.col(features).alias("_f"),
                      (F.col(user_k) if user_k else F.lit(k)).cast("int").alias("_k"))
     i = items.select(*keys, F.col(item).cast("long").alias("_i"), F.col(features).alias("_f"))
-    ub = (_with_count(u, u, keys, user_block, "_n").withColumn("_ub", F.pmod(F.xxhash64("_u"), "_n"))
-          .groupBy(*keys, "_ub").agg(F.collect_list(F.struct("_u", "_k", "_f")).alias("_us")))
-    ib = (_with_count(i, i, keys, item_block, "_n").withColumn("_ib", F.pmod(F.xxhash64("_i"), "_n"))
-          .groupBy(*keys, "_ib").agg(F.collect_list(F.struct("_i", "_f")).alias("_is")))
-    # Every user block once for each item block, every item block once for each share of the user blocks.
-    ub = (_with_count(ub, i, keys, item_block, "_n").withColumn("_share", F.pmod("_ub", F.lit(SPREAD)))
-          .withColumn("_ib", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1))))
-    ib = ib.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    pairs = ub.join(ib, [*keys, "_ib", "_share"]).select(
-        F.col("_us._u").alias("u_ids"), F.col("_us._k").alias("u_k"),
-        F.col("_us._f").alias("u_feats"), F.col("_is._i").alias("i_ids"), F.col("_is._f").alias("i_feats"))
-    scored = pairs.mapInPandas(_score_pairs, "user long, item long, score float, lim long")
+    def dealt(df: DataFrame, own: str, other: str, id_col: str) -> DataFrame:
+        """Every row in one block of its own side, once for each block of the other side."""
+        blocks = _with_blocks(_with_blocks(df, u, keys, user_block, "_ub"), i, keys, item_block, "_ib")
+        return (blocks.withColumn(own, F.pmod(F.xxhash64(id_col), own))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
+
+    pair = [*keys, "_ub", "_ib"]
+    scored = (dealt(u, "_ub", "_ib", "_u").groupBy(*pair).cogroup(dealt(i, "_ib", "_ub", "_i").groupBy(*pair))
+              .applyInPandas(_score_block, "user long, item long, score float, lim long"))
     if user_k is None:
         best = top_k_per_group(scored, ["user"], k, [F.col("score").desc(), "item"])
     else:

@@ -1,5 +1,7 @@
 import numpy as np
+import pandas as pd
 
+from placerank.operators import blocked
 from placerank.operators.blocked import top_items
 
 
@@ -28,6 +30,14 @@ def test_blocked_top_items_equal_brute_force(spark):
         assert got == want
 
 
+def test_a_block_is_scored_a_few_users_at_a_time(monkeypatch):
+    monkeypatch.setattr(blocked, "SCORES", 20)
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(9, 3)), rng.normal(size=(10, 3))
+    found = blocked._score_block(pd.DataFrame({"_u": range(9), "_k": 3, "_f": list(users)}), pd.DataFrame({"_i": range(10), "_f": list(items)}))
+    assert found["item"].to_numpy().reshape(9, 3).tolist() == np.argsort(-(users @ items.T), axis=1)[:, :3].tolist()
+
+
 def test_block_scoring_runs_where_workers_cannot_import_the_package(tmp_path):
     # The driver adds the package to its own path only; Python workers start elsewhere.
     import os
