@@ -192,3 +192,18 @@ def test_common_words_are_the_most_frequent(spark, monkeypatch):
 def test_scores_of_a_table_without_rows(spark, empty_tables):
     assert jobs.document_scores(spark, empty_tables).count() == 0
     assert jobs.document_shards(spark, empty_tables).count() == 0
+
+
+def test_full_lists_lose_no_links_to_other_groups(spark):
+    # Two made-up groups, all near each other, whose vectors' lists only have room for their own group.
+    rng = np.random.default_rng(6)
+    angles = np.concatenate([rng.normal(0, .005, 12), rng.normal(.25, .005, 12), [2.0]])
+    units = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    rows = spark.createDataFrame([(i, bytearray(u.tobytes())) for i, u in enumerate(units)], "vec_id long, unit binary")
+    cosines = units @ units.T - 3 * np.eye(len(units))
+    lists = [(a, int(b), float(cosines[a, b])) for a in range(24) for b in np.argsort(-cosines[a])[:vectors.NEIGHBOURS]]
+    groups = spark.createDataFrame([(i, i // 12 * 12) for i in range(24)], "node long, component long")
+    graph = spark.createDataFrame(lists, "a long, b long, cosine double")
+    found = {tuple(r) for r in vectors.links_of_full_lists(graph, rows, groups, 0.95).collect()}
+    assert found == {(a, b) for a in range(24) for b in range(24) if a // 12 != b // 12 and cosines[a, b] >= 0.95}
+    assert found
