@@ -38,7 +38,9 @@ def test_factor_blocks_are_joined_on_keys_and_scored_where_they_meet(spark, tiny
     # Blocks of thousands of factor vectors meet, never (user, item) rows.
     plan = _plan(job(spark, tiny))
     assert not [node for node in FORBIDDEN if node in plan]
-    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan and "collect_list" in plan
+    assert "FlatMapCoGroupsInPandas" in plan
+    # No batch of many pairs of collected blocks reaches a worker at once.
+    assert " MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan and "collect_list" not in plan
 
 
 def test_radius_reaches_the_scan(spark, tiny):
