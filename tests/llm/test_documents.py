@@ -36,6 +36,16 @@ def test_token_counts_of_chunked_texts(spark, tables, ids):
     assert {i: r[1] for i, r in found.items()} == {i: len(x) for i, x in ids.items()}
 
 
+def test_counting_keeps_few_states(monkeypatch):
+    monkeypatch.setattr(token_counts, "TABLE_STATES", 50, raising=False)
+    path, letters = bpe.default_tokenizer(), random.Random(5)
+    counter, table = token_counts.Counter(path), bpe.WordTable(path)
+    for _ in range(500):  # words made up for the test
+        word = "".join(letters.choices("aeinorst\u00e9-", k=12))
+        assert counter[word] == len(table[word]) // 4
+        assert len(counter.transducer.states) <= 50 + 30  # a word's own states come on top
+
+
 def test_encoding_and_decoding(spark, tables, documents, ids):
     texts = expected.decoded(ids)
     want = {i: (len(x), expected.sha(",".join(map(str, x))), expected.sha(texts[i])) for i, x in ids.items()}
