@@ -47,3 +47,12 @@ def predict_ratings(model: ALSModel, pairs: DataFrame, user: str = "user", item:
     """
     scored = model.transform(pairs)
     return scored.withColumnRenamed("prediction", out).where(~F.isnan(out))
+
+
+def score_pairs(factors: DataFrame, pairs: DataFrame, user: str = "user", item: str = "item", out: str = "score") -> DataFrame:
+    """The same from factor rows (kind, num, features), which may be those of many models."""
+    for kind, column in (("user", user), ("item", item)):
+        own = factors.where(F.col("kind") == kind).select(F.col("num").alias(column), F.col("features").alias(f"_{kind}"))
+        pairs = pairs.join(own, column)
+    products = F.zip_with("_user", "_item", lambda a, b: a.cast("double") * b)
+    return pairs.withColumn(out, F.aggregate(products, F.lit(0.0), lambda total, x: total + x)).drop("_user", "_item")

@@ -26,15 +26,15 @@ All requests are answered together:
 
 from __future__ import annotations
 
-from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placerank.functions.text import category_text, contains_term_col
-from placerank.operators.als import predict_ratings, train_als
+from placerank.operators.als import predict_ratings, score_pairs, train_als
 from placerank.operators.blocked import top_items
+from placerank.operators.group_als import train_als_by_group
 from placerank.operators.ranking import rescale_scores, top_k_per_group
 from placerank.operators.ratings import assign_user_item_ids, hold_out_latest, latest_ratings
 from placerank.operators.search import clean_term_col
@@ -269,11 +269,11 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
     return cold.unionByName(warm_rows)
 
 
-def holdout_errors(requests: DataFrame, businesses: DataFrame, reviews: DataFrame, at_once: int = 4, **settings) -> DataFrame:
+def holdout_errors(requests: DataFrame, businesses: DataFrame, reviews: DataFrame, **settings) -> DataFrame:
     """(request_id, train, n, rmse_separate, rmse_joint) of every warm request.
 
     In each candidate set every user's newest rating is held out. The joint model is fitted once to what is left of all
-    sets, as :func:`recommend_requests` does it; the separate ones are fitted to one set each, ``at_once`` side by side.
+    sets, as :func:`recommend_requests` does it; the separate ones are fitted to one set each.
     ``n`` held-out ratings have a user and a business that both are among the ``train`` ones; both errors are over those,
     and null if there are none. ``settings`` go to the fits.
     """
@@ -285,21 +285,17 @@ def holdout_errors(requests: DataFrame, businesses: DataFrame, reviews: DataFram
     train = saved(train)
     test = saved(held.join(users, ["set_key", "user_id"]).join(items, ["set_key", "business_id"]).select("set_key", "user", "item", "stars"))
 
-    def errors(ratings: DataFrame, asked: DataFrame, name: str) -> DataFrame:
-        model = train_als(ratings, **settings)
-        rmse = F.sqrt(F.avg(F.pow(F.col("score") - F.col("stars"), 2))).alias(name)
-        return predict_ratings(model, asked).groupBy("set_key").agg(rmse)
-
-    def one(key: str) -> tuple[str, float]:
-        return tuple(errors(train.where(F.col("set_key") == key), test.where(F.col("set_key") == key), "rmse").first())
+    def errors(scored: DataFrame, name: str) -> DataFrame:
+        return scored.groupBy("set_key").agg(F.sqrt(F.avg(F.pow(F.col("score") - F.col("stars"), 2))).alias(name))
 
     counts = train.groupBy("set_key").agg(F.count("*").alias("train")).join(
         test.groupBy("set_key").agg(F.count("*").alias("n")), "set_key", "left")
-    keys = [r["set_key"] for r in test.select("set_key").distinct().collect()]
-    if keys:
-        with ThreadPool(at_once) as pool:
-            separate = requests.sparkSession.createDataFrame(pool.map(one, keys), "set_key string, rmse_separate double")
-        found = counts.join(separate, "set_key", "left").join(errors(train, test, "rmse_joint"), "set_key", "left")
-    else:
+    if test.isEmpty():
         found = counts.withColumns({c: F.lit(None).cast("double") for c in ("rmse_separate", "rmse_joint")})
+    else:
+        # Sets without held-out ratings have no error, so they need no model of their own.
+        separate = train_als_by_group(train.join(test.select("set_key").distinct(), "set_key", "left_semi"), "set_key", **settings)
+        joint = train_als(train, **settings)
+        found = (counts.join(errors(score_pairs(separate, test), "rmse_separate"), "set_key", "left")
+                 .join(errors(predict_ratings(joint, test), "rmse_joint"), "set_key", "left"))
     return sets.requests.join(found, "set_key").select("request_id", "train", F.coalesce("n", F.lit(0)).alias("n"), "rmse_separate", "rmse_joint")
