@@ -27,7 +27,7 @@ def recommend_for_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_for_requests_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out error behind every warm request: of a model of its candidates alone and of the joint one that answers it."""
+    """Held-out error behind every warm request: of a model of its candidates alone, like the one that answers it, and of a joint one."""
     return holdout_errors(read_table(spark, folder, "user_requests"),
                           read_table(spark, folder, "businesses"), read_table(spark, folder, "reviews"))
 

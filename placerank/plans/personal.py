@@ -17,11 +17,10 @@ All requests are answered together:
 * only warm searches list their candidates, and requests whose searches
   select the same businesses share one candidate set, identified by an
   order-independent fingerprint of its members;
-* all warm candidate sets are factorized in **one** ALS fit over composite
-  ids (set, user) and (set, business).  Ratings of different sets share no
-  user or item id, so the normal equations fall apart into independent
-  blocks, one per set: the same thing as one model per set, trained as a
-  single distributed job instead of a driver loop of fits.
+* every warm candidate set gets a factorization of its own.  The sets'
+  ratings are shuffled once, to the tasks that fit them; only a set too
+  large for one task gets a distributed fit, which exchanges factors in
+  every iteration.
 """
 
 from __future__ import annotations
@@ -239,16 +238,15 @@ def recommend_requests(requests: DataFrame, businesses: DataFrame, reviews: Data
         return cold
     sets = warm_sets(warm_req, index, reviews)
     users, items, ratings = numbered_ratings(sets.ratings)
-    model = train_als(ratings, rank, iterations, reg, seed, blocks)
-    if model is None:
-        return cold
+    factors = train_als_by_group(ratings, "set_key", rank, iterations, reg, seed, blocks)
+    user_factors, item_factors = (factors.where(F.col("kind") == kind).select(F.col("num").alias(kind), "features") for kind in ("user", "item"))
 
     # Every warm request scores every rated candidate of its set, as a blocked
     # product of factor matrices: no (request, candidate) pair becomes a row.
     item_names = items.join(sets.members, ["set_key", "business_id"])
     target = sets.requests.join(users, ["set_key", "user_id"]).select("request_id", "set_key", "user")
-    user_vecs = target.join(model.userFactors.withColumnRenamed("id", "user"), "user")
-    item_vecs = item_names.join(model.itemFactors.withColumnRenamed("id", "item"), "item") \
+    user_vecs = target.join(user_factors, "user")
+    item_vecs = item_names.join(item_factors, "item") \
         .select("set_key", "item", "features")
     if exclude_rated:
         # Ask for k more than the requester rated, so k remain after their own are removed.
@@ -273,7 +271,7 @@ def holdout_errors(requests: DataFrame, businesses: DataFrame, reviews: DataFram
     """(request_id, train, n, rmse_separate, rmse_joint) of every warm request.
 
     In each candidate set every user's newest rating is held out. The joint model is fitted once to what is left of all
-    sets, as :func:`recommend_requests` does it; the separate ones are fitted to one set each.
+    sets; the separate ones are fitted to one set each, as :func:`recommend_requests` does it.
     ``n`` held-out ratings have a user and a business that both are among the ``train`` ones; both errors are over those,
     and null if there are none. ``settings`` go to the fits.
     """

@@ -47,24 +47,42 @@ def test_factor_rows_score_like_their_model(spark):
     assert got == pytest.approx(want, rel=1e-4, abs=1e-4)
 
 
-def test_the_number_of_distributed_fits_does_not_grow_with_the_searches(spark, monkeypatch):
-    # Made-up restaurants, reviews and requests: four searches select different restaurants.
+@pytest.fixture
+def searches(spark):
+    # Made-up requests, restaurants and reviews: four searches select different restaurants.
     kinds = ["Thai", "Indian", "Greek", "Vegan"]
+    requests = spark.createDataFrame([(i, "u1", kind, "", "") for i, kind in enumerate(kinds)],
+                                     "request_id bigint, user_id string, food string, city string, state string")
     businesses = spark.createDataFrame([(f"b{i}", f"n{i}", "Mesa", "AZ", 4.0, ["Restaurants", kinds[i % 4]]) for i in range(16)],
                                        "business_id string, name string, city string, state string, stars double, categories array<string>")
     reviews = spark.createDataFrame([(f"r{u}_{b}", f"u{u}", f"b{b}", 1 + (u * b) % 5, f"2015-01-{1 + (b + 4 * u) % 16:02}") for u in range(6) for b in range(16)],
                                     "review_id string, user_id string, business_id string, stars bigint, date string")
-    requests = spark.createDataFrame([(i, "u1", kind, "", "") for i, kind in enumerate(kinds)],
-                                     "request_id bigint, user_id string, food string, city string, state string")
-    fits = []
+    return requests, businesses, reviews
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """One entry for every distributed fit."""
+    made = []
 
     def counted(*args, **settings):
-        fits.append(1)
+        made.append(1)
         return train_als(*args, **settings)
 
     for module in (personal, group_als):
         monkeypatch.setattr(module, "train_als", counted)
-    rows = personal.holdout_errors(requests, businesses, reviews).collect()
+    return made
+
+
+def test_the_number_of_distributed_fits_does_not_grow_with_the_searches(searches, fits):
+    rows = personal.holdout_errors(*searches).collect()
     assert len(fits) == 1
     assert [(r["train"], r["n"]) for r in rows] == [(18, 6)] * 4
     assert all(r["rmse_separate"] >= 0 and r["rmse_joint"] >= 0 for r in rows)
+
+
+def test_small_searches_are_answered_without_exchanging_factors(searches, fits):
+    rows = personal.recommend_requests(*searches).collect()
+    assert not fits
+    assert sorted((r["request_id"], r["rank"], r["strategy"]) for r in rows) == [(i, k, "als") for i in range(4) for k in range(1, 5)]
+    assert all(int(r["business_id"][1:]) % 4 == r["request_id"] for r in rows)
