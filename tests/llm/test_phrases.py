@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -23,6 +24,27 @@ def test_numbers_survive_packing():
     assert not len(phrases.unpack(phrases.pack(numbers[:0])))
 
 
+def test_small_numbers_take_few_bytes():
+    assert len(phrases.pack(np.arange(250))) <= 251
+    assert len(phrases.pack(np.arange(1000) * 60)) <= 2001
+
+
+def test_counts_are_added_up_in_little_memory(monkeypatch):
+    monkeypatch.setattr(phrases, "PIECE_KEYS", 1000)
+    rng = np.random.default_rng(4)
+    keys = [np.unique(rng.integers(0, 30000, 9000)) for _ in range(12)]
+    counts = [rng.integers(0, 9, len(k)) for k in keys]
+    want = Counter()
+    for k, n in zip(keys, counts):
+        want.update(dict(zip(k.tolist(), n.tolist())))
+    tracemalloc.start()
+    phrases.add_up(keys, counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [n.tolist() for n in counts] == [[want[x] for x in k.tolist()] for k in keys]
+    assert peak < sum(k.nbytes for k in keys)
+
+
 def test_counts_are_of_other_texts_and_of_what_stands_before():
     texts, learn = _texts()
     line = phrases.Line(texts, 62)
